@@ -49,15 +49,20 @@ def type_name(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def kind(v: Column) -> Column:
+def _t(v: Column, t: Column | None) -> Column:
+    return type_name(v) if t is None else t
+
+
+def kind(v: Column, t: Column | None = None) -> Column:
     """JSON kind of a variant: null, string, integer, number, boolean, object, array.
 
     ``integer`` is a number written without fraction or exponent.  SQL NULL
-    (an absent value) gives SQL NULL.
+    (an absent value) gives SQL NULL.  ``t`` may pass a precomputed
+    :func:`type_name` of ``v``.
     """
-    t = type_name(v)
+    t = _t(v, t)
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(t.isNull(), F.lit(None).cast("string"))
         .when(t == "VOID", "null")
         .when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")
@@ -69,65 +74,72 @@ def kind(v: Column) -> Column:
     )
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(type_name(v).startswith("OBJECT"), F.lit(False))
+def is_object(v: Column, t: Column | None = None) -> Column:
+    return F.coalesce(_t(v, t).startswith("OBJECT"), F.lit(False))
 
 
-def is_json_null(v: Column) -> Column:
-    return F.coalesce(type_name(v) == "VOID", F.lit(False))
+def is_json_null(v: Column, t: Column | None = None) -> Column:
+    return F.coalesce(_t(v, t) == "VOID", F.lit(False))
 
 
-def is_present(v: Column) -> Column:
+def is_present(v: Column, t: Column | None = None) -> Column:
     """Present and not JSON null."""
-    return v.isNotNull() & (type_name(v) != "VOID")
+    return F.coalesce(_t(v, t) != "VOID", F.lit(False))
+
+
+def _numeric(t: Column) -> Column:
+    return t.isin(*_INTEGRAL) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
 
-def strict_int(v: Column, sql_type: str = "int") -> Column:
+def strict_int(v: Column, sql_type: str = "int", t: Column | None = None) -> Column:
     """Read a valid integer, or NULL.
 
     A valid integer is a JSON number truncated toward zero, or a JSON string
     of an optional sign and ASCII digits, fitting ``sql_type``.  Booleans,
     other strings, objects and arrays are not integers.
     """
-    t = type_name(v)
-    numeric = t.isin(*_INTEGRAL) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    t = _t(v, t)
     digits = (t == "STRING") & F.try_variant_get(v, "$", "string").rlike(_SIGNED_DIGITS)
-    return F.when(numeric | digits, F.try_variant_get(v, "$", sql_type))
+    return F.when(_numeric(t) | digits, F.try_variant_get(v, "$", sql_type))
 
 
-def int_is_invalid(v: Column, sql_type: str = "int") -> Column:
-    """True when a present, non-null value is not a valid integer."""
-    return is_present(v) & strict_int(v, sql_type).isNull()
+def int_is_invalid(v: Column, sql_type: str = "int", t: Column | None = None,
+                   value: Column | None = None) -> Column:
+    """True when a present, non-null value is not a valid integer.  ``value``
+    may pass a precomputed :func:`strict_int` of ``v``."""
+    value = strict_int(v, sql_type, t) if value is None else value
+    return is_present(v, t) & value.isNull()
 
 
-def int_is_converted(v: Column) -> Column:
+def int_is_converted(v: Column, t: Column | None = None, value: Column | None = None) -> Column:
     """True when a valid integer was not written as a JSON integer literal."""
-    return strict_int(v).isNotNull() & ~type_name(v).isin(*_INTEGRAL)
+    t = _t(v, t)
+    value = strict_int(v, "int", t) if value is None else value
+    return value.isNotNull() & ~t.isin(*_INTEGRAL)
 
 
-def lenient_int(v: Column, sql_type: str = "int") -> Column:
+def lenient_int(v: Column, sql_type: str = "int", t: Column | None = None) -> Column:
     """Like :func:`strict_int`, but numeric strings may hold a fraction or exponent."""
-    t = type_name(v)
+    t = _t(v, t)
     text = F.try_variant_get(v, "$", "string")
     from_text = F.when(
         (t == "STRING") & text.rlike(_NUMERIC_TEXT),
         F.trim(text).try_cast("decimal(38,10)").try_cast(sql_type),
     )
-    return F.coalesce(strict_int(v, sql_type), from_text)
+    return F.coalesce(strict_int(v, sql_type, t), from_text)
 
 
-def strict_string(v: Column) -> Column:
+def strict_string(v: Column, t: Column | None = None) -> Column:
     """The decoded text of a JSON string, or NULL for any other kind."""
-    return F.when(type_name(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(_t(v, t) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def lenient_double(v: Column) -> Column:
+def lenient_double(v: Column, t: Column | None = None) -> Column:
     """A JSON number or numeric string as DOUBLE; NULL for anything else."""
-    t = type_name(v)
+    t = _t(v, t)
     text = F.try_variant_get(v, "$", "string")
     return (
-        F.when(t.isin(*_INTEGRAL) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"),
-               F.try_variant_get(v, "$", "double"))
+        F.when(_numeric(t), F.try_variant_get(v, "$", "double"))
         .when((t == "STRING") & text.rlike(_NUMERIC_TEXT), F.trim(text).try_cast("double"))
     )
 

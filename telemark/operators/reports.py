@@ -44,34 +44,101 @@ def _all(cols: list[Column]) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Column builders over a parsed document ``doc`` (VARIANT, NULL if unparsed)
+# Access to the values of a parsed document
 # ---------------------------------------------------------------------------
 
-def device_columns(doc: Column, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict[str, Column]:
+class DocValues:
+    """Sub-values of a parsed document ``doc`` (VARIANT, NULL if unparsed).
+
+    ``value(*keys)`` is the sub-variant at a key path and ``type(*keys)`` its
+    Spark type name.  Used directly, each call builds its own expression.
+    Used through :meth:`layered`, every path is extracted once and typed
+    once in projections of their own, and the checks read those columns:
+    inside conditional expressions code generation cannot share repeated
+    sub-expressions, so this keeps the per-line cost flat.
+    """
+
+    def __init__(self, doc: Column):
+        self.doc = doc
+        self.paths: dict[tuple[str, ...], str] = {}
+        self._layered = False
+
+    def _name(self, keys: tuple[str, ...]) -> str:
+        if keys not in self.paths:
+            self.paths[keys] = f"_v{len(self.paths)}"
+        return self.paths[keys]
+
+    def value(self, *keys: str) -> Column:
+        if self._layered:
+            return F.col(self._name(keys))
+        return J.get(self.doc, *keys)
+
+    def type(self, *keys: str) -> Column:
+        if self._layered:
+            return F.col(self._name(keys) + "_t")
+        return J.type_name(J.get(self.doc, *keys))
+
+    @classmethod
+    def layered(cls) -> "DocValues":
+        values = cls(F.col("doc"))
+        values._layered = True
+        return values
+
+    def project(self, df: DataFrame, keep: list[str], build) -> DataFrame:
+        """Run ``build(self)`` (a dict of output columns) over ``df``, which
+        holds ``doc``; returns ``keep`` plus the built columns."""
+        out = build(self)
+        subs = [J.get(F.col("doc"), *k).alias(n) for k, n in self.paths.items()]
+        types = [J.type_name(F.col(n)).alias(n + "_t") for n in self.paths.values()]
+        names = list(self.paths.values())
+        step1 = df.select(*keep, *subs)
+        step2 = step1.select(*keep, *names, *types)
+        return step2.select(*keep, *[c.alias(n) for n, c in out.items()])
+
+
+def _int(d: DocValues, *keys: str) -> Column:
+    return J.strict_int(d.value(*keys), t=d.type(*keys))
+
+
+def _bad_int(d: DocValues, *keys: str) -> Column:
+    return J.int_is_invalid(d.value(*keys), t=d.type(*keys), value=_int(d, *keys))
+
+
+# ---------------------------------------------------------------------------
+# Column builders
+# ---------------------------------------------------------------------------
+
+def _unparsed(d: DocValues) -> Column:
+    return d.doc.isNull()
+
+
+def device_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict[str, Column]:
     """The seven device fields and ``device_error``."""
     sec = spec.device_section
     out: dict[str, Column] = {}
     for f in S.DEVICE_FIELDS:
-        sub = J.get(doc, sec, f)
-        out[f] = J.strict_int(sub) if f in S.DEVICE_INT_FIELDS else J.strict_string(sub)
-    valid = J.is_object(J.get(doc, sec)) & _all([c.isNotNull() for c in out.values()])
+        if f in S.DEVICE_INT_FIELDS:
+            out[f] = _int(d, sec, f)
+        else:
+            out[f] = J.strict_string(d.value(sec, f), t=d.type(sec, f))
+    valid = J.is_object(d.value(sec), t=d.type(sec)) & _all([c.isNotNull() for c in out.values()])
     out["device_error"] = (
-        F.when(doc.isNull(), F.lit(None).cast("string"))
+        F.when(_unparsed(d), F.lit(None).cast("string"))
         .when(valid, S.NO_ERROR)
         .otherwise(S.INVALID_JSON)
     )
     return out
 
 
-def device_metric_columns(doc: Column, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict[str, Column]:
+def device_metric_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict[str, Column]:
     """The device counters (prefixed ``dm_``) and ``device_metrics_error``."""
     sec = spec.device_metrics_section
-    subs = {c: J.get(doc, sec, c) for c in spec.device_counters}
-    out: dict[str, Column] = {DM + c: J.strict_int(v) for c, v in subs.items()}
-    invalid = ~J.is_object(J.get(doc, sec)) | _any([J.int_is_invalid(v) for v in subs.values()])
+    out: dict[str, Column] = {DM + c: _int(d, sec, c) for c in spec.device_counters}
+    invalid = (~J.is_object(d.value(sec), t=d.type(sec))
+               | _any([_bad_int(d, sec, c) for c in spec.device_counters]))
     empty = ~_any([c.isNotNull() for c in out.values()])
     out["device_metrics_error"] = (
-        F.when(doc.isNull(), F.lit(None).cast("string"))
+        F.when(_unparsed(d), F.lit(None).cast("string"))
         .when(invalid, S.INVALID_JSON)
         .when(empty, S.NO_METRICS)
         .otherwise(S.NO_ERROR)
@@ -79,7 +146,7 @@ def device_metric_columns(doc: Column, spec: S.ReportSpec = S.DEFAULT_SPEC) -> d
     return out
 
 
-def app_metric_columns(doc: Column, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict[str, Column]:
+def app_metric_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict[str, Column]:
     """The app counters after the speaker-mode override (prefixed ``am_``),
     ``nested_keys`` and ``app_metrics_error``.
 
@@ -88,11 +155,9 @@ def app_metric_columns(doc: Column, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict
     rejects the section.
     """
     sec = spec.app_metrics_section
-    flat_subs = {c: J.get(doc, sec, c) for c in spec.app_counters}
-    flat = {c: J.strict_int(v) for c, v in flat_subs.items()}
-    mode = J.get(doc, sec, S.SPEAKER_MODE_KEY)
-    nested_subs = {flat_name: J.get(doc, sec, S.SPEAKER_MODE_KEY, key) for key, flat_name in S.SPEAKER_MODES}
-    nested = {c: J.strict_int(v) for c, v in nested_subs.items()}
+    mode = S.SPEAKER_MODE_KEY
+    flat = {c: _int(d, sec, c) for c in spec.app_counters}
+    nested = {flat_name: _int(d, sec, mode, key) for key, flat_name in S.SPEAKER_MODES}
     out: dict[str, Column] = {}
     for c in spec.app_counters:
         out[AM + c] = F.coalesce(nested[c], flat[c]) if c in nested else flat[c]
@@ -100,14 +165,15 @@ def app_metric_columns(doc: Column, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict
         lambda a, b: a + b, [F.when(v.isNotNull(), 1).otherwise(0) for v in nested.values()]
     ).cast("int")
     invalid = (
-        ~J.is_object(J.get(doc, sec))
-        | _any([J.int_is_invalid(v) for v in flat_subs.values()])
-        | (J.is_present(mode) & ~J.is_object(mode))
-        | _any([J.int_is_invalid(v) for v in nested_subs.values()])
+        ~J.is_object(d.value(sec), t=d.type(sec))
+        | _any([_bad_int(d, sec, c) for c in spec.app_counters])
+        | (J.is_present(d.value(sec, mode), t=d.type(sec, mode))
+           & ~J.is_object(d.value(sec, mode), t=d.type(sec, mode)))
+        | _any([_bad_int(d, sec, mode, key) for key, _ in S.SPEAKER_MODES])
     )
     empty = ~_any([out[AM + c].isNotNull() for c in spec.app_counters])
     out["app_metrics_error"] = (
-        F.when(doc.isNull(), F.lit(None).cast("string"))
+        F.when(_unparsed(d), F.lit(None).cast("string"))
         .when(invalid, S.INVALID_JSON)
         .when(empty, S.NO_METRICS)
         .otherwise(S.NO_ERROR)
@@ -130,9 +196,9 @@ def status_columns(parsed: Column, device_error: Column, metrics_error: Column,
     return {"status": status, "error": error, "ack": ack}
 
 
-def nested_leaf_columns(doc: Column, section: str, leaves) -> tuple[dict[str, Column], Column]:
+def nested_leaf_columns(d: DocValues, section: str, leaves) -> tuple[dict[str, Column], Column]:
     """Nested-layout leaves as integers, and whether all of them are valid."""
-    cols = {S.leaf_column(p): J.strict_int(J.get(doc, section, *p)) for p in leaves}
+    cols = {S.leaf_column(p): _int(d, section, *p) for p in leaves}
     return cols, _all([c.isNotNull() for c in cols.values()])
 
 
@@ -150,21 +216,25 @@ def validated(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataFram
     """All per-line ingest columns, one row per input row (copies included).
 
     Columns: the input columns, ``batch``, ``parsed``, the seven device
-    fields, the device and app counters, ``nested_keys``, the three section
-    codes, ``status``, ``error`` and ``ack``.  Catalyst prunes whatever a
-    caller does not select, so narrow callers pay only for their columns.
+    fields, the device (``dm_``) and app (``am_``) counters, ``nested_keys``,
+    the three section codes, ``status``, ``error`` and ``ack``.  Catalyst
+    prunes whatever a caller does not select, so narrow callers pay only for
+    their columns.
     """
-    parsed = parse_lines(lines)
-    doc = F.col("doc")
-    cols: dict[str, Column] = {"batch": batch_of(F.col("arrival_ts"), S.BATCH_SECONDS),
-                               "parsed": doc.isNotNull()}
-    cols.update(device_columns(doc, spec))
-    cols.update(device_metric_columns(doc, spec))
-    cols.update(app_metric_columns(doc, spec))
-    base = parsed.select(*lines.columns, "doc", *[c.alias(n) for n, c in cols.items()])
+    keep = list(lines.columns)
+
+    def build(d: DocValues) -> dict[str, Column]:
+        cols: dict[str, Column] = {"batch": batch_of(F.col("arrival_ts"), S.BATCH_SECONDS),
+                                   "parsed": F.col("doc").isNotNull()}
+        cols.update(device_columns(d, spec))
+        cols.update(device_metric_columns(d, spec))
+        cols.update(app_metric_columns(d, spec))
+        return cols
+
+    base = DocValues.layered().project(parse_lines(lines), keep + ["doc"], build).drop("doc")
     status = status_columns(F.col("parsed"), F.col("device_error"),
                             F.col("device_metrics_error"), F.col("app_metrics_error"))
-    return base.select(*base.columns, *[c.alias(n) for n, c in status.items()]).drop("doc")
+    return base.select(*base.columns, *[c.alias(n) for n, c in status.items()])
 
 
 def per_line(lines: DataFrame, columns: list, keep: Column | None = None,
@@ -261,15 +331,14 @@ def reject_lines(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataF
 
 def _nested(lines: DataFrame, section: str, leaves, spec: S.ReportSpec,
             extra: tuple[str, ...]) -> DataFrame:
-    doc_lines = parse_lines(lines)
-    doc = F.col("doc")
-    dev = device_columns(doc, spec)
-    cols, ok = nested_leaf_columns(doc, section, leaves)
-    df = evaluate_once(doc_lines.select(
-        "seq", dev["macAddress"].alias("macAddress"), *[dev[c].alias(c) for c in extra],
-        *[c.alias(n) for n, c in cols.items()],
-        ((dev["device_error"] == S.NO_ERROR) & ok).alias("_keep")))
-    return one_per_seq(df.where("_keep").drop("_keep"))
+    def build(d: DocValues) -> dict[str, Column]:
+        dev = device_columns(d, spec)
+        cols, ok = nested_leaf_columns(d, section, leaves)
+        return {"macAddress": dev["macAddress"], **{c: dev[c] for c in extra}, **cols,
+                "_keep": (dev["device_error"] == S.NO_ERROR) & ok}
+
+    df = DocValues.layered().project(parse_lines(lines.select("seq", "value")), ["seq", "doc"], build)
+    return one_per_seq(evaluate_once(df.drop("doc")).where("_keep").drop("_keep"))
 
 
 def flatten_nested_device_metrics(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC,

@@ -14,9 +14,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its scan has fewer splits than
+    the cluster has task slots.
+
+    A table stored as a few large row groups gives a few scan tasks, and the
+    per-line JSON work would run on that many cores.  Partitioning by the
+    delivery number also clusters copies of a line, so the later per-line
+    deduplication needs no further shuffle.  Inputs that already arrive in
+    many splits are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, key)
+    return df
+
+
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw report lines: ``seq, arrival_ts, receiver, value``."""
-    return read_table(spark, root, "report_lines")
+    return spread(read_table(spark, root, "report_lines"), "seq")
 
 
 def known_devices(spark: SparkSession, root: str) -> DataFrame:
