@@ -53,6 +53,10 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return report_lines(spark, root)
 
 
+def _raw_lines(spark: SparkSession, root: str) -> DataFrame:
+    return report_lines(spark, root, balance=False)
+
+
 # --- per-line tables --------------------------------------------------------
 
 def parse_reports(spark, root):
@@ -279,3 +283,98 @@ def collect_documents_join(spark, root):
 
 def latest_settings(spark, root):
     return St.latest_settings(_changes(spark, root))
+
+
+# --- ingest and its sinks -------------------------------------------------------
+
+def _targets(spark, name):
+    from telemark.plans.ingest import Targets
+    from telemark.workspace import run_folder
+    return Targets(run_folder(spark, name))
+
+
+def backfill_reports(spark, root):
+    """Full ingest over the stored line table; returns ``seq, status, error``."""
+    from telemark.plans import ingest as I
+    targets = _targets(spark, "backfill")
+    I.backfill(spark, _raw_lines(spark, root), known_devices(spark, root), targets)
+    return I.read_table(spark, targets, "status").select("seq", "status", "error")
+
+
+# Batches rewritten by the repair run: the whole of 2026-03-04 (UTC).
+REPROCESS_FIRST_BATCH = 1772582400
+REPROCESS_LAST_BATCH = 1772668770
+
+
+def reprocess_batches(spark, root):
+    """Backfill, then recompute the slices of one day; returns table sizes."""
+    from telemark.plans import ingest as I
+    targets = _targets(spark, "reprocess")
+    lines, known = _raw_lines(spark, root), known_devices(spark, root)
+    I.backfill(spark, lines, known, targets)
+    return I.reprocess(spark, lines, known, targets, REPROCESS_FIRST_BATCH, REPROCESS_LAST_BATCH)
+
+
+def _staged(spark, root, targets):
+    from telemark.plans import ingest as I
+    path = targets.path("_staged")
+    I.staged_lines(_raw_lines(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def archive_stream(spark, root):
+    """Archive every parseable line; returns the archive table."""
+    from telemark.plans import ingest as I
+    targets = _targets(spark, "archive")
+    I.write_table(I.archive_rows(_staged(spark, root, targets)), targets.path("archive"))
+    return I.read_table(spark, targets, "archive").drop("batch")
+
+
+def archive_bulk(spark, root):
+    """Load the archive batch by batch, all or nothing; returns per-batch outcomes."""
+    from telemark.plans import bulk
+    targets = _targets(spark, "archive_bulk")
+    return bulk.archive_all_or_nothing(spark, _lines(spark, root), targets.path("archive"))
+
+
+def append_device_metrics(spark, root):
+    """Write the device-counter fact table per batch; returns its content."""
+    from telemark.plans import ingest as I
+    targets = _targets(spark, "device_metrics")
+    staged = _staged(spark, root, targets)
+    I.write_table(I.device_metric_rows(staged), targets.path("device_metrics"))
+    return I.read_table(spark, targets, "device_metrics")
+
+
+def append_app_metrics(spark, root):
+    """Write the app-counter fact table per batch; returns its content."""
+    from telemark.plans import ingest as I
+    targets = _targets(spark, "app_metrics")
+    staged = _staged(spark, root, targets)
+    I.write_table(I.app_metric_rows(staged), targets.path("app_metrics"))
+    return I.read_table(spark, targets, "app_metrics")
+
+
+def alert_sink(spark, root):
+    """Append shutdown alerts per 30-second window; returns the alerts table."""
+    from telemark.plans import ingest as I
+    targets = _targets(spark, "alerts")
+    facts = I.device_metric_rows(_staged(spark, root, targets))
+    I.write_table(I.alert_rows(facts), targets.path("alerts"))
+    return I.read_table(spark, targets, "alerts")
+
+
+# In-process database for the JDBC delivery: embedded Derby, no server or port.
+JDBC_URL = "jdbc:derby:memory:telemark;create=true"
+JDBC_TABLE = "devices"
+JDBC_TEXT_TYPES = {c: "VARCHAR(4000)" for c in
+                   ("macAddress", "productName", "colorName", "FirmwareVersion", "AppVersion")}
+
+
+def jdbc_sink(spark, root):
+    """Deliver the merged device table to a database table; returns it read back."""
+    from telemark.sinks import jdbc
+    devices = D.upsert_devices(_lines(spark, root), known_devices(spark, root))
+    cols = ["macAddress", "productId", "productName", "colorId", "colorName", "FirmwareVersion", "AppVersion"]
+    jdbc.write_table(devices.select(*cols), JDBC_URL, JDBC_TABLE, JDBC_TEXT_TYPES)
+    return jdbc.read_table(spark, JDBC_URL, JDBC_TABLE).select(*cols)

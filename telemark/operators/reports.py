@@ -85,23 +85,33 @@ class DocValues:
         return values
 
     def project(self, df: DataFrame, keep: list[str], build) -> DataFrame:
-        """Run ``build(self)`` (a dict of output columns) over ``df``, which
-        holds ``doc``; returns ``keep`` plus the built columns."""
-        out = build(self)
+        """Run ``build(self)`` over ``df`` (which holds ``doc``); returns
+        ``keep`` plus the built columns.
+
+        ``build`` returns ``(values, checks)``: ``values`` read the document,
+        and ``checks`` may refer to values by name with ``F.col``.  Each
+        layer is its own projection, so no expression is evaluated twice.
+        """
+        values, checks = build(self)
+        internal = list(self.paths.values())
         subs = [J.get(F.col("doc"), *k).alias(n) for k, n in self.paths.items()]
-        types = [J.type_name(F.col(n)).alias(n + "_t") for n in self.paths.values()]
-        names = list(self.paths.values())
+        types = [J.type_name(F.col(n)).alias(n + "_t") for n in internal]
         step1 = df.select(*keep, *subs)
-        step2 = step1.select(*keep, *names, *types)
-        return step2.select(*keep, *[c.alias(n) for n, c in out.items()])
+        step2 = step1.select(*keep, *internal, *types)
+        carried = [*internal, *[n + "_t" for n in internal]]
+        step3 = step2.select(*keep, *carried, *[c.alias(n) for n, c in values.items()])
+        step4 = step3.select(*keep, *values.keys(), *[c.alias(n) for n, c in checks.items()])
+        return step4.select(*keep, *[n for n in [*values, *checks] if not n.startswith("_")])
 
 
 def _int(d: DocValues, *keys: str) -> Column:
     return J.strict_int(d.value(*keys), t=d.type(*keys))
 
 
-def _bad_int(d: DocValues, *keys: str) -> Column:
-    return J.int_is_invalid(d.value(*keys), t=d.type(*keys), value=_int(d, *keys))
+def _bad(d: DocValues, value_name: str, *keys: str) -> Column:
+    """The value at ``keys`` is present and not null, but column
+    ``value_name`` (its typed read) is NULL."""
+    return J.is_present(d.value(*keys), t=d.type(*keys)) & F.col(value_name).isNull()
 
 
 # ---------------------------------------------------------------------------
@@ -112,43 +122,44 @@ def _unparsed(d: DocValues) -> Column:
     return d.doc.isNull()
 
 
-def device_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict[str, Column]:
-    """The seven device fields and ``device_error``."""
+Built = tuple[dict[str, Column], dict[str, Column]]
+
+
+def device_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> Built:
+    """The seven device fields, and the check ``device_error``."""
     sec = spec.device_section
-    out: dict[str, Column] = {}
+    values: dict[str, Column] = {}
     for f in S.DEVICE_FIELDS:
         if f in S.DEVICE_INT_FIELDS:
-            out[f] = _int(d, sec, f)
+            values[f] = _int(d, sec, f)
         else:
-            out[f] = J.strict_string(d.value(sec, f), t=d.type(sec, f))
-    valid = J.is_object(d.value(sec), t=d.type(sec)) & _all([c.isNotNull() for c in out.values()])
-    out["device_error"] = (
+            values[f] = J.strict_string(d.value(sec, f), t=d.type(sec, f))
+    valid = J.is_object(d.value(sec), t=d.type(sec)) & _all([F.col(f).isNotNull() for f in values])
+    checks = {"device_error": (
         F.when(_unparsed(d), F.lit(None).cast("string"))
         .when(valid, S.NO_ERROR)
-        .otherwise(S.INVALID_JSON)
-    )
-    return out
+        .otherwise(S.INVALID_JSON))}
+    return values, checks
 
 
-def device_metric_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict[str, Column]:
-    """The device counters (prefixed ``dm_``) and ``device_metrics_error``."""
+def device_metric_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> Built:
+    """The device counters (prefixed ``dm_``), and ``device_metrics_error``."""
     sec = spec.device_metrics_section
-    out: dict[str, Column] = {DM + c: _int(d, sec, c) for c in spec.device_counters}
+    values: dict[str, Column] = {DM + c: _int(d, sec, c) for c in spec.device_counters}
     invalid = (~J.is_object(d.value(sec), t=d.type(sec))
-               | _any([_bad_int(d, sec, c) for c in spec.device_counters]))
-    empty = ~_any([c.isNotNull() for c in out.values()])
-    out["device_metrics_error"] = (
+               | _any([_bad(d, DM + c, sec, c) for c in spec.device_counters]))
+    empty = ~_any([F.col(n).isNotNull() for n in values])
+    checks = {"device_metrics_error": (
         F.when(_unparsed(d), F.lit(None).cast("string"))
         .when(invalid, S.INVALID_JSON)
         .when(empty, S.NO_METRICS)
-        .otherwise(S.NO_ERROR)
-    )
-    return out
+        .otherwise(S.NO_ERROR))}
+    return values, checks
 
 
-def app_metric_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict[str, Column]:
+def app_metric_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> Built:
     """The app counters after the speaker-mode override (prefixed ``am_``),
-    ``nested_keys`` and ``app_metrics_error``.
+    ``nested_keys``, and ``app_metrics_error``.
 
     A non-null value in the nested ``SpeakerMode`` object replaces the flat
     ``SpeakerMode_*`` counter of the same mode; a bad flat value still
@@ -156,29 +167,32 @@ def app_metric_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dic
     """
     sec = spec.app_metrics_section
     mode = S.SPEAKER_MODE_KEY
-    flat = {c: _int(d, sec, c) for c in spec.app_counters}
-    nested = {flat_name: _int(d, sec, mode, key) for key, flat_name in S.SPEAKER_MODES}
-    out: dict[str, Column] = {}
+    values: dict[str, Column] = {"_flat_" + c: _int(d, sec, c) for c in spec.app_counters}
+    nested = {flat_name: "_nested_" + key for key, flat_name in S.SPEAKER_MODES}
+    for key, _ in S.SPEAKER_MODES:
+        values["_nested_" + key] = _int(d, sec, mode, key)
+    checks: dict[str, Column] = {}
     for c in spec.app_counters:
-        out[AM + c] = F.coalesce(nested[c], flat[c]) if c in nested else flat[c]
-    out["nested_keys"] = reduce(
-        lambda a, b: a + b, [F.when(v.isNotNull(), 1).otherwise(0) for v in nested.values()]
+        flat = F.col("_flat_" + c)
+        checks[AM + c] = F.coalesce(F.col(nested[c]), flat) if c in nested else flat
+    checks["nested_keys"] = reduce(
+        lambda a, b: a + b, [F.when(F.col(n).isNotNull(), 1).otherwise(0) for n in nested.values()]
     ).cast("int")
     invalid = (
         ~J.is_object(d.value(sec), t=d.type(sec))
-        | _any([_bad_int(d, sec, c) for c in spec.app_counters])
+        | _any([_bad(d, "_flat_" + c, sec, c) for c in spec.app_counters])
         | (J.is_present(d.value(sec, mode), t=d.type(sec, mode))
            & ~J.is_object(d.value(sec, mode), t=d.type(sec, mode)))
-        | _any([_bad_int(d, sec, mode, key) for key, _ in S.SPEAKER_MODES])
+        | _any([_bad(d, "_nested_" + key, sec, mode, key) for key, _ in S.SPEAKER_MODES])
     )
-    empty = ~_any([out[AM + c].isNotNull() for c in spec.app_counters])
-    out["app_metrics_error"] = (
+    final_empty = ~_any([F.coalesce(*[F.col(n) for n in (["_flat_" + c] + ([nested[c]] if c in nested else []))]).isNotNull()
+                         for c in spec.app_counters])
+    checks["app_metrics_error"] = (
         F.when(_unparsed(d), F.lit(None).cast("string"))
         .when(invalid, S.INVALID_JSON)
-        .when(empty, S.NO_METRICS)
-        .otherwise(S.NO_ERROR)
-    )
-    return out
+        .when(final_empty, S.NO_METRICS)
+        .otherwise(S.NO_ERROR))
+    return values, checks
 
 
 def status_columns(parsed: Column, device_error: Column, metrics_error: Column,
@@ -196,10 +210,10 @@ def status_columns(parsed: Column, device_error: Column, metrics_error: Column,
     return {"status": status, "error": error, "ack": ack}
 
 
-def nested_leaf_columns(d: DocValues, section: str, leaves) -> tuple[dict[str, Column], Column]:
-    """Nested-layout leaves as integers, and whether all of them are valid."""
-    cols = {S.leaf_column(p): _int(d, section, *p) for p in leaves}
-    return cols, _all([c.isNotNull() for c in cols.values()])
+def nested_leaf_columns(d: DocValues, section: str, leaves) -> Built:
+    """Nested-layout leaves as integers, and ``_leaves_ok``: all are valid."""
+    values = {S.leaf_column(p): _int(d, section, *p) for p in leaves}
+    return values, {"_leaves_ok": _all([F.col(n).isNotNull() for n in values])}
 
 
 # ---------------------------------------------------------------------------
@@ -223,13 +237,14 @@ def validated(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataFram
     """
     keep = list(lines.columns)
 
-    def build(d: DocValues) -> dict[str, Column]:
-        cols: dict[str, Column] = {"batch": batch_of(F.col("arrival_ts"), S.BATCH_SECONDS),
-                                   "parsed": F.col("doc").isNotNull()}
-        cols.update(device_columns(d, spec))
-        cols.update(device_metric_columns(d, spec))
-        cols.update(app_metric_columns(d, spec))
-        return cols
+    def build(d: DocValues) -> Built:
+        values: dict[str, Column] = {"batch": batch_of(F.col("arrival_ts"), S.BATCH_SECONDS),
+                                     "parsed": F.col("doc").isNotNull()}
+        checks: dict[str, Column] = {}
+        for part in (device_columns(d, spec), device_metric_columns(d, spec), app_metric_columns(d, spec)):
+            values.update(part[0])
+            checks.update(part[1])
+        return values, checks
 
     base = DocValues.layered().project(parse_lines(lines), keep + ["doc"], build).drop("doc")
     status = status_columns(F.col("parsed"), F.col("device_error"),
@@ -331,14 +346,20 @@ def reject_lines(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataF
 
 def _nested(lines: DataFrame, section: str, leaves, spec: S.ReportSpec,
             extra: tuple[str, ...]) -> DataFrame:
-    def build(d: DocValues) -> dict[str, Column]:
-        dev = device_columns(d, spec)
-        cols, ok = nested_leaf_columns(d, section, leaves)
-        return {"macAddress": dev["macAddress"], **{c: dev[c] for c in extra}, **cols,
-                "_keep": (dev["device_error"] == S.NO_ERROR) & ok}
+    shown = ("macAddress", *extra)
+
+    def build(d: DocValues) -> Built:
+        dev_values, _ = device_columns(d, spec)
+        leaf_values, leaf_checks = nested_leaf_columns(d, section, leaves)
+        names = {c: (c if c in shown else "_" + c) for c in dev_values}
+        values = {names[c]: v for c, v in dev_values.items()}
+        values.update(leaf_values)
+        valid = (J.is_object(d.value(spec.device_section), t=d.type(spec.device_section))
+                 & _all([F.col(n).isNotNull() for n in names.values()]))
+        return values, {"keep_row": valid & leaf_checks["_leaves_ok"]}
 
     df = DocValues.layered().project(parse_lines(lines.select("seq", "value")), ["seq", "doc"], build)
-    return one_per_seq(evaluate_once(df.drop("doc")).where("_keep").drop("_keep"))
+    return one_per_seq(evaluate_once(df.drop("doc")).where("keep_row").drop("keep_row"))
 
 
 def flatten_nested_device_metrics(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC,

@@ -30,9 +30,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df
 
 
-def report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw report lines: ``seq, arrival_ts, receiver, value``."""
-    return spread(read_table(spark, root, "report_lines"), "seq")
+def report_lines(spark: SparkSession, root: str, balance: bool = True) -> DataFrame:
+    """Raw report lines: ``seq, arrival_ts, receiver, value``.  ``balance``
+    spreads a coarse scan over the cluster (see :func:`spread`); plans that
+    partition the lines themselves turn it off."""
+    lines = read_table(spark, root, "report_lines")
+    return spread(lines, "seq") if balance else lines
 
 
 def known_devices(spark: SparkSession, root: str) -> DataFrame:
