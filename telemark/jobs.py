@@ -8,6 +8,7 @@ session's ``spark.checkpoint.dir`` (see :mod:`telemark.workspace`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemark import spec as S
 from telemark.operators import batches as B
@@ -378,3 +379,35 @@ def jdbc_sink(spark, root):
     cols = ["macAddress", "productId", "productName", "colorId", "colorName", "FirmwareVersion", "AppVersion"]
     jdbc.write_table(devices.select(*cols), JDBC_URL, JDBC_TABLE, JDBC_TEXT_TYPES)
     return jdbc.read_table(spark, JDBC_URL, JDBC_TABLE).select(*cols)
+
+
+# --- file formats ---------------------------------------------------------------
+
+def export_json(spark, root):
+    """Write setting_changes as JSON lines; returns the lines read back."""
+    from telemark.sinks.formats import write_json_lines
+    from telemark.workspace import run_folder
+    path = run_folder(spark, "export_json")
+    write_json_lines(_changes(spark, root), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+# Device table columns delivered as CSV.
+EXPORT_CSV_COLUMNS = ["macAddress", "productName", "colorName", "FirmwareVersion"]
+
+
+def export_csv(spark, root):
+    """Write chosen device table columns as CSV; returns them read back."""
+    from telemark.sinks.formats import write_csv
+    from telemark.sources.files import read_csv_files
+    from telemark.workspace import run_folder
+    path = run_folder(spark, "export_csv")
+    write_csv(known_devices(spark, root), path, EXPORT_CSV_COLUMNS)
+    return read_csv_files(spark, path, EXPORT_CSV_COLUMNS).drop("file_name")
+
+
+def patch_documents(spark, root):
+    """Apply profile_edits to device_profiles; returns the accepted documents."""
+    from telemark.operators import patch as P
+    return P.patch_documents(_profiles(spark, root), "profile_id", "doc",
+                             read_table(spark, root, "profile_edits"))
