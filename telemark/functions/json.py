@@ -20,6 +20,12 @@ _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _SIGNED_DIGITS = "^[+-]?[0-9]+$"
 _NUMERIC_TEXT = "^[ \\t\\r\\n]*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[ \\t\\r\\n]*$"
 
+# A JSON integer literal is stored as an integral type unless it needs more
+# than 64 bits; then it is DECIMAL(p,0) with p of 19 or more.  A literal with
+# a zero fraction (``1.0``) is stored as a narrow DECIMAL(p,0), so a narrow
+# one is not an integer literal.
+_WIDE_INTEGER = "^DECIMAL\\((19|[2-9][0-9]),0\\)$"
+
 # Kinds reported for JSON values by profiling jobs.
 KINDS = ("array", "boolean", "integer", "number", "object", "string")
 
@@ -66,7 +72,7 @@ def kind(v: Column, t: Column | None = None) -> Column:
         .when(t == "VOID", "null")
         .when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")
-        .when(t.isin(*_INTEGRAL) | t.rlike("^DECIMAL\\([0-9]+,0\\)$"), "integer")
+        .when(t.isin(*_INTEGRAL) | t.rlike(_WIDE_INTEGER), "integer")
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
         .when(t.startswith("OBJECT"), "object")
         .when(t.startswith("ARRAY"), "array")
