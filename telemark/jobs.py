@@ -126,6 +126,10 @@ def multi_feature_alerts(spark, root):
     return B.multi_feature_alerts(_lines(spark, root), MULTI_FEATURE_THRESHOLDS)
 
 
+def receiver_hourly_load(spark, root):
+    return B.receiver_hourly_load(_lines(spark, root))
+
+
 def sliding_shutdown_totals(spark, root):
     return B.sliding_shutdown_totals(_lines(spark, root))
 

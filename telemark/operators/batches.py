@@ -139,3 +139,16 @@ def window_status_summary(lines: DataFrame, seconds: int = S.BATCH_SECONDS,
                  F.count(F.when(F.col("error") == S.NO_ERROR, 1)).alias("accepted"),
                  F.count(F.when(F.col("error") == S.INVALID_JSON, 1)).alias("invalid_json"),
                  F.count(F.when(F.col("error") == S.NO_METRICS, 1)).alias("no_metrics")))
+
+
+def receiver_hourly_load(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataFrame:
+    """Lines, accepted lines and failures per receiver and UTC hour, with the
+    receiver's share of the hour's lines; shows uneven receiver load."""
+    from telemark.functions.time import hour_start
+    st = R.per_line(lines, ["seq", "arrival_ts", "receiver", "error"], None, spec)
+    per = (st.groupBy(hour_start(F.col("arrival_ts")).alias("hour"), "receiver")
+           .agg(F.count("*").alias("lines"),
+                F.count(F.when(F.col("error") == S.NO_ERROR, 1)).alias("accepted"),
+                F.count(F.when(F.col("error") != S.NO_ERROR, 1)).alias("failed")))
+    share = F.col("lines") / F.sum("lines").over(Window.partitionBy("hour"))
+    return per.select("hour", "receiver", "lines", "accepted", "failed", share.alias("share"))

@@ -65,3 +65,16 @@ def test_window_sums_match_model(spark, sf001):
     summary = B.window_status_summary(lines).collect()
     assert sum(r.lines for r in summary) == len(xs)
     assert all(r.accepted + r.invalid_json + r.no_metrics == r.lines for r in summary)
+
+
+def test_receiver_hourly_load(spark, sf001):
+    lines = read_table(spark, sf001, "report_lines")
+    xs = model_lines(lines)
+    want = defaultdict(lambda: [0, 0])
+    for x in xs:
+        k = (epoch_seconds(x["ts"]) // 3600 * 3600, x["receiver"])
+        want[k][0] += 1
+        want[k][1] += x["status"]
+    got = B.receiver_hourly_load(lines).collect()
+    assert {(epoch_seconds(r.hour), r.receiver): [r.lines, r.accepted] for r in got} == dict(want)
+    assert all(r.accepted + r.failed == r.lines for r in got)
