@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
+def evaluate_once(df: DataFrame, carry: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Return ``df`` with its columns computed once, ahead of later filters.
 
     Catalyst pushes a filter below the projection that computes its column
@@ -15,8 +15,15 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     that filters on its output cannot cross, so routing the row through a
     one-element ``inline`` keeps the parse in one place.  It stays inside
     whole-stage code generation.
+
+    Columns named in ``carry`` pass beside the generator unchanged, so a
+    partitioning on them (such as by delivery number) stays known to later
+    operators.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    passed = [c for c in df.columns if c in carry]
+    computed = [c for c in df.columns if c not in carry]
+    out = df.select(*passed, F.inline(F.array(F.struct(*[F.col(c) for c in computed]))))
+    return out.select(*df.columns)
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:

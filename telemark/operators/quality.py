@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from telemark import spec as S
 from telemark.functions import json as J
 from telemark.operators import reports as R
-from telemark.operators.frames import one_per_seq
+from telemark.operators.frames import evaluate_once, one_per_seq
 from telemark.operators.ordered import with_prefix_max
 
 
@@ -44,13 +44,13 @@ def group_equal_documents(docs: DataFrame, id_col: str, doc_col: Column) -> Data
     """Group rows whose documents are structurally equal.
 
     Rows are grouped on the SHA-256 digest of the canonical text, so the
-    shuffle moves 32 bytes per document instead of the document.
-    Returns ``digest, first_id, copies, ids``.
+    shuffle moves 32 bytes per document instead of the document.  Rows whose
+    document did not parse are left out.  Returns ``digest, first_id,
+    copies, ids``.
     """
-    keyed = (docs.select(F.col(id_col).alias("id"), doc_col.alias("doc"))
-             .where(F.col("doc").isNotNull())
-             .select("id", F.sha2(canonical_json(F.col("doc")), 256).alias("digest"))
-             .distinct())
+    digests = evaluate_once(docs.select(F.col(id_col).alias("id"),
+                                        F.sha2(canonical_json(doc_col), 256).alias("digest")))
+    keyed = digests.where(F.col("digest").isNotNull()).distinct()
     return keyed.groupBy("digest").agg(
         F.min("id").alias("first_id"), F.count("*").alias("copies"),
         F.array_sort(F.collect_list("id")).alias("ids"))
@@ -73,21 +73,25 @@ def _members(v: Column) -> Column:
 
 
 def key_paths(lines: DataFrame) -> DataFrame:
-    """``seq, path, kind, parent`` for every key at depth one and two of each
-    parsed line; depth two only under object values.  ``parent`` is the
-    top-level key for depth two and NULL for depth one."""
-    parsed = R.parse_lines(lines.select("seq", "value")).where(F.col("doc").isNotNull())
+    """``seq, path, kind, parent, key`` for every key at depth one and two of
+    each parsed line; depth two only under object values.  ``parent`` is the
+    top-level key for depth two and NULL for depth one.
+
+    One pass: each top-level member yields its own row plus one row per
+    member of its value when that value is an object.  A line that does not
+    parse has no members and yields nothing.
+    """
+    parsed = R.parse_lines(lines.select("seq", "value"))
     top = parsed.select("seq", F.explode(_members(F.col("doc"))).alias("k", "v"))
-    depth1 = top.select("seq", F.concat(F.lit("/"), _escape_token(F.col("k"))).alias("path"),
-                        J.kind(F.col("v")).alias("kind"), F.lit(None).cast("string").alias("parent"),
-                        F.col("k").alias("key"))
-    nested = top.where(J.is_object(F.col("v"))).select(
-        "seq", F.col("k").alias("parent"), F.explode(_members(F.col("v"))).alias("k2", "v2"))
-    depth2 = nested.select(
-        "seq",
-        F.concat(F.lit("/"), _escape_token(F.col("parent")), F.lit("/"), _escape_token(F.col("k2"))).alias("path"),
-        J.kind(F.col("v2")).alias("kind"), "parent", F.col("k2").alias("key"))
-    return depth1.unionByName(depth2)
+    k, v = F.col("k"), F.col("v")
+    own = F.struct(F.concat(F.lit("/"), _escape_token(k)).alias("path"), J.kind(v).alias("kind"),
+                   F.lit(None).cast("string").alias("parent"), k.alias("key"))
+    children = F.transform(F.map_entries(_members(v)), lambda e: F.struct(
+        F.concat(F.lit("/"), _escape_token(k), F.lit("/"), _escape_token(e["key"])).alias("path"),
+        J.kind(e["value"]).alias("kind"), k.alias("parent"), e["key"].alias("key")))
+    rows = F.concat(F.array(own), F.coalesce(children, F.array().cast(
+        "array<struct<path:string,kind:string,parent:string,key:string>>")))
+    return top.select("seq", F.inline(rows))
 
 
 def report_key_profile(lines: DataFrame) -> DataFrame:
@@ -115,7 +119,8 @@ def unknown_report_keys(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -
 
 def mistyped_counter_values(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataFrame:
     """Per counter: present values, values rejected, values accepted after conversion."""
-    parsed = R.parse_lines(lines.select("seq", "value")).where(F.col("doc").isNotNull())
+    # Values of a line that does not parse are absent, so it counts nowhere.
+    parsed = R.parse_lines(lines.select("seq", "value"))
     doc = F.col("doc")
     entries = []
     for section, counters in ((spec.device_metrics_section, spec.device_counters),
