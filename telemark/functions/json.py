@@ -59,14 +59,7 @@ def _t(v: Column, t: Column | None) -> Column:
     return type_name(v) if t is None else t
 
 
-def kind(v: Column, t: Column | None = None) -> Column:
-    """JSON kind of a variant: null, string, integer, number, boolean, object, array.
-
-    ``integer`` is a number written without fraction or exponent.  SQL NULL
-    (an absent value) gives SQL NULL.  ``t`` may pass a precomputed
-    :func:`type_name` of ``v``.
-    """
-    t = _t(v, t)
+def _kind_of_type(t: Column) -> Column:
     return (
         F.when(t.isNull(), F.lit(None).cast("string"))
         .when(t == "VOID", "null")
@@ -80,8 +73,27 @@ def kind(v: Column, t: Column | None = None) -> Column:
     )
 
 
+def kind(v: Column, t: Column | None = None) -> Column:
+    """JSON kind of a variant: null, string, integer, number, boolean, object, array.
+
+    ``integer`` is a number written without fraction or exponent.  SQL NULL
+    (an absent value) gives SQL NULL.  ``t`` may pass a precomputed
+    :func:`type_name` of ``v``; without it, objects are recognised by the
+    cheap test of :func:`is_object` and only other values are typed.
+    """
+    if t is not None:
+        return _kind_of_type(t)
+    return F.when(v.isNull(), F.lit(None).cast("string")).when(is_object(v), "object").otherwise(
+        _kind_of_type(type_name(v)))
+
+
 def is_object(v: Column, t: Column | None = None) -> Column:
-    return F.coalesce(_t(v, t).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object.  Without ``t`` the test is a cast to an empty
+    struct, which succeeds only for objects and reads none of their members
+    (typing a whole object would build its full schema)."""
+    if t is None:
+        return F.try_variant_get(v, "$", "struct<>").isNotNull()
+    return F.coalesce(t.startswith("OBJECT"), F.lit(False))
 
 
 def is_json_null(v: Column, t: Column | None = None) -> Column:

@@ -61,6 +61,7 @@ class DocValues:
     def __init__(self, doc: Column):
         self.doc = doc
         self.paths: dict[tuple[str, ...], str] = {}
+        self.objects: dict[tuple[str, ...], str] = {}
         self._layered = False
 
     def _name(self, keys: tuple[str, ...]) -> str:
@@ -78,6 +79,16 @@ class DocValues:
             return F.col(self._name(keys) + "_t")
         return J.type_name(J.get(self.doc, *keys))
 
+    def is_object(self, *keys: str) -> Column:
+        """Whether the value at ``keys`` is an object, tested without typing
+        the whole object."""
+        test = F.try_variant_get(self.doc, J.key_path(*keys), "struct<>").isNotNull()
+        if not self._layered:
+            return test
+        if keys not in self.objects:
+            self.objects[keys] = f"_o{len(self.objects)}"
+        return F.col(self.objects[keys])
+
     @classmethod
     def layered(cls) -> "DocValues":
         values = cls(F.col("doc"))
@@ -95,10 +106,13 @@ class DocValues:
         values, checks = build(self)
         internal = list(self.paths.values())
         subs = [J.get(F.col("doc"), *k).alias(n) for k, n in self.paths.items()]
+        objects = [F.try_variant_get(F.col("doc"), J.key_path(*k), "struct<>").isNotNull().alias(n)
+                   for k, n in self.objects.items()]
         types = [J.type_name(F.col(n)).alias(n + "_t") for n in internal]
-        step1 = df.select(*keep, *subs)
+        step1 = df.select(*keep, *subs, *objects)
+        internal += list(self.objects.values())
         step2 = step1.select(*keep, *internal, *types)
-        carried = [*internal, *[n + "_t" for n in internal]]
+        carried = [*internal, *[n + "_t" for n in self.paths.values()]]
         step3 = step2.select(*keep, *carried, *[c.alias(n) for n, c in values.items()])
         step4 = step3.select(*keep, *values.keys(), *[c.alias(n) for n, c in checks.items()])
         return step4.select(*keep, *[n for n in [*values, *checks] if not n.startswith("_")])
@@ -134,7 +148,7 @@ def device_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> Built:
             values[f] = _int(d, sec, f)
         else:
             values[f] = J.strict_string(d.value(sec, f), t=d.type(sec, f))
-    valid = J.is_object(d.value(sec), t=d.type(sec)) & _all([F.col(f).isNotNull() for f in values])
+    valid = d.is_object(sec) & _all([F.col(f).isNotNull() for f in values])
     checks = {"device_error": (
         F.when(_unparsed(d), F.lit(None).cast("string"))
         .when(valid, S.NO_ERROR)
@@ -146,7 +160,7 @@ def device_metric_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) ->
     """The device counters (prefixed ``dm_``), and ``device_metrics_error``."""
     sec = spec.device_metrics_section
     values: dict[str, Column] = {DM + c: _int(d, sec, c) for c in spec.device_counters}
-    invalid = (~J.is_object(d.value(sec), t=d.type(sec))
+    invalid = (~d.is_object(sec)
                | _any([_bad(d, DM + c, sec, c) for c in spec.device_counters]))
     empty = ~_any([F.col(n).isNotNull() for n in values])
     checks = {"device_metrics_error": (
@@ -179,10 +193,9 @@ def app_metric_columns(d: DocValues, spec: S.ReportSpec = S.DEFAULT_SPEC) -> Bui
         lambda a, b: a + b, [F.when(F.col(n).isNotNull(), 1).otherwise(0) for n in nested.values()]
     ).cast("int")
     invalid = (
-        ~J.is_object(d.value(sec), t=d.type(sec))
+        ~d.is_object(sec)
         | _any([_bad(d, "_flat_" + c, sec, c) for c in spec.app_counters])
-        | (J.is_present(d.value(sec, mode), t=d.type(sec, mode))
-           & ~J.is_object(d.value(sec, mode), t=d.type(sec, mode)))
+        | (d.value(sec, mode).isNotNull() & ~F.is_variant_null(d.value(sec, mode)) & ~d.is_object(sec, mode))
         | _any([_bad(d, "_nested_" + key, sec, mode, key) for key, _ in S.SPEAKER_MODES])
     )
     final_empty = ~_any([F.coalesce(*[F.col(n) for n in (["_flat_" + c] + ([nested[c]] if c in nested else []))]).isNotNull()
@@ -354,8 +367,7 @@ def _nested(lines: DataFrame, section: str, leaves, spec: S.ReportSpec,
         names = {c: (c if c in shown else "_" + c) for c in dev_values}
         values = {names[c]: v for c, v in dev_values.items()}
         values.update(leaf_values)
-        valid = (J.is_object(d.value(spec.device_section), t=d.type(spec.device_section))
-                 & _all([F.col(n).isNotNull() for n in names.values()]))
+        valid = d.is_object(spec.device_section) & _all([F.col(n).isNotNull() for n in names.values()])
         return values, {"keep_row": valid & leaf_checks["_leaves_ok"]}
 
     df = DocValues.layered().project(parse_lines(lines.select("seq", "value")), ["seq", "doc"], build)
