@@ -118,25 +118,36 @@ def unknown_report_keys(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -
 
 
 def mistyped_counter_values(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataFrame:
-    """Per counter: present values, values rejected, values accepted after conversion."""
-    # Values of a line that does not parse are absent, so it counts nowhere.
-    parsed = R.parse_lines(lines.select("seq", "value"))
-    doc = F.col("doc")
+    """Per counter: present values, values rejected, values accepted after conversion.
+
+    Each counter value is extracted and typed once (see
+    :class:`~telemark.operators.reports.DocValues`); a line whose section is
+    not an object, or which does not parse, has no present values.
+    """
     entries = []
     for section, counters in ((spec.device_metrics_section, spec.device_counters),
                               (spec.app_metrics_section, spec.app_counters)):
-        for c in counters:
-            entries.append((section, c, J.get(doc, section, c)))
-    for key, _ in S.SPEAKER_MODES:
-        entries.append((spec.app_metrics_section, f"{S.SPEAKER_MODE_KEY}/{key}",
-                        J.get(doc, spec.app_metrics_section, S.SPEAKER_MODE_KEY, key)))
-    values = F.array(*[F.struct(F.lit(s).alias("section"), F.lit(c).alias("counter"),
-                                J.is_present(v).alias("present"),
-                                J.int_is_invalid(v).alias("invalid"),
-                                J.int_is_converted(v).alias("converted"))
-                       for s, c, v in entries])
-    rows = (parsed.select("seq", F.inline(values)).where("present")
-            .select("seq", "section", "counter", "invalid", "converted").distinct())
+        entries += [(section, c, (section, c)) for c in counters]
+    entries += [(spec.app_metrics_section, f"{S.SPEAKER_MODE_KEY}/{key}",
+                 (spec.app_metrics_section, S.SPEAKER_MODE_KEY, key)) for key, _ in S.SPEAKER_MODES]
+
+    def build(d: R.DocValues):
+        values = {f"_int{i}": J.strict_int(d.value(*keys), t=d.type(*keys))
+                  for i, (_, _, keys) in enumerate(entries)}
+        checks = {}
+        for i, (section, counter, keys) in enumerate(entries):
+            present = J.is_present(d.value(*keys), t=d.type(*keys))
+            value = F.col(f"_int{i}")
+            checks[f"entry{i}"] = F.struct(
+                F.lit(section).alias("section"), F.lit(counter).alias("counter"), present.alias("present"),
+                (present & value.isNull()).alias("invalid"),
+                J.int_is_converted(d.value(*keys), t=d.type(*keys), value=value).alias("converted"))
+        return values, checks
+
+    parsed = R.parse_lines(lines.select("seq", "value"))
+    per_line = R.DocValues.layered().project(parsed, ["seq", "doc"], build)
+    rows = (per_line.select("seq", F.inline(F.array(*[F.col(f"entry{i}") for i in range(len(entries))])))
+            .where("present").select("seq", "section", "counter", "invalid", "converted").distinct())
     return rows.groupBy("section", "counter").agg(
         F.count("*").alias("present"),
         F.count(F.when(F.col("invalid"), 1)).alias("invalid"),

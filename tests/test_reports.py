@@ -139,3 +139,86 @@ def test_matches_model_on_stored_lines(spark, request, table_dir):
         assert {c: ams[seq][c] for c in S.APP_COUNTERS} == expected[seq]["am"]
     parsed = {r.seq: r.parsed for r in R.parse_reports(lines).collect()}
     assert parsed == {s: e["parsed"] for s, e in expected.items()}
+
+
+def test_mistyped_counters_match_model(spark, sf001):
+    from collections import defaultdict
+
+    from telemark.operators import quality as Q
+    lines = read_table(spark, sf001, "report_lines")
+    want = defaultdict(lambda: [0, 0, 0])
+    for r in lines.select("seq", "value").distinct().collect():
+        d = model.parse(r.value)
+        if d is None:
+            continue
+        items = []
+        for sec, counters in (("DeviceAnalytics", S.DEVICE_COUNTERS), ("AppAnalytics", S.APP_COUNTERS)):
+            if isinstance(d.get(sec), dict):
+                items += [((sec, c), d[sec].get(c)) for c in counters]
+        app = d.get("AppAnalytics")
+        if isinstance(app, dict) and isinstance(app.get("SpeakerMode"), dict):
+            items += [(("AppAnalytics", "SpeakerMode/" + k), app["SpeakerMode"].get(k))
+                      for k in ("Stereo", "Party", "Single")]
+        for key, x in items:
+            if x is None:
+                continue
+            w = want[key]
+            w[0] += 1
+            v = model.valid_int(x)
+            if v is model.INVALID:
+                w[1] += 1
+            elif not (isinstance(x, int) and not isinstance(x, bool)):
+                w[2] += 1
+    got = {(r.section, r.counter): (r.present, r.invalid, r.converted)
+           for r in Q.mistyped_counter_values(lines).collect()}
+    assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_key_profiles_match_model(spark, sf001):
+    from collections import defaultdict
+
+    from telemark.operators import quality as Q
+
+    def kind(x):
+        if x is None:
+            return "null"
+        if isinstance(x, bool):
+            return "boolean"
+        if isinstance(x, int):
+            return "integer"
+        if isinstance(x, str):
+            return "string"
+        if isinstance(x, dict):
+            return "object"
+        if isinstance(x, list):
+            return "array"
+        return "number"
+
+    def esc(k):
+        return k.replace("~", "~0").replace("/", "~1")
+
+    lines = read_table(spark, sf001, "report_lines")
+    want = defaultdict(lambda: [0, 0, set()])
+    unknown = defaultdict(int)
+    known = S.DEFAULT_SPEC.known_keys()
+    for r in lines.select("seq", "value").distinct().collect():
+        d = model.parse(r.value)
+        if d is None:
+            continue
+        for k, v in d.items():
+            paths = [("/" + esc(k), v, None, k)]
+            if isinstance(v, dict):
+                paths += [("/" + esc(k) + "/" + esc(k2), v2, k, k2) for k2, v2 in v.items()]
+            for path, x, parent, key in paths:
+                w = want[path]
+                w[0] += 1
+                if x is None:
+                    w[1] += 1
+                else:
+                    w[2].add(kind(x))
+                if (parent is None and key not in known[""]) or (
+                        parent in S.DEFAULT_SPEC.sections and key not in known[parent]):
+                    unknown[path] += 1
+    got = {r.path: (r.present, r.nulls, list(r.types)) for r in Q.report_key_profile(lines).collect()}
+    assert got == {k: (a, b, sorted(c)) for k, (a, b, c) in want.items()}
+    assert {r.path: r.lines for r in Q.unknown_report_keys(lines).collect()} == dict(unknown)
