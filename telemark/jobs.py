@@ -14,11 +14,19 @@ from telemark import spec as S
 from telemark.operators import batches as B
 from telemark.operators import devices as D
 from telemark.operators import documents as Doc
+from telemark.operators import patch as P
 from telemark.operators import quality as Q
 from telemark.operators import reports as R
 from telemark.operators import settings as St
 from telemark.operators import usage as U
+from telemark.plans import bulk
+from telemark.plans import ingest as I
+from telemark.plans.ingest import Targets
+from telemark.sinks import jdbc
+from telemark.sinks.formats import write_csv, write_json_lines
+from telemark.sources.files import read_csv_files
 from telemark.sources.tables import known_devices, read_table, report_lines
+from telemark.workspace import run_folder
 
 # Field spec of registry documents shredded into a typed table.
 PROFILE_FIELDS = [
@@ -293,14 +301,11 @@ def latest_settings(spark, root):
 # --- ingest and its sinks -------------------------------------------------------
 
 def _targets(spark, name):
-    from telemark.plans.ingest import Targets
-    from telemark.workspace import run_folder
     return Targets(run_folder(spark, name))
 
 
 def backfill_reports(spark, root):
     """Full ingest over the stored line table; returns ``seq, status, error``."""
-    from telemark.plans import ingest as I
     targets = _targets(spark, "backfill")
     I.backfill(spark, _raw_lines(spark, root), known_devices(spark, root), targets)
     return I.read_table(spark, targets, "status").select("seq", "status", "error")
@@ -313,7 +318,6 @@ REPROCESS_LAST_BATCH = 1772668770
 
 def reprocess_batches(spark, root):
     """Backfill, then recompute the slices of one day; returns table sizes."""
-    from telemark.plans import ingest as I
     targets = _targets(spark, "reprocess")
     lines, known = _raw_lines(spark, root), known_devices(spark, root)
     I.backfill(spark, lines, known, targets)
@@ -321,7 +325,6 @@ def reprocess_batches(spark, root):
 
 
 def _staged(spark, root, targets):
-    from telemark.plans import ingest as I
     path = targets.path("_staged")
     I.staged_lines(_raw_lines(spark, root)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -329,7 +332,6 @@ def _staged(spark, root, targets):
 
 def archive_stream(spark, root):
     """Archive every parseable line; returns the archive table."""
-    from telemark.plans import ingest as I
     targets = _targets(spark, "archive")
     I.write_table(I.archive_rows(_staged(spark, root, targets)), targets.path("archive"))
     return I.read_table(spark, targets, "archive").drop("batch")
@@ -337,14 +339,12 @@ def archive_stream(spark, root):
 
 def archive_bulk(spark, root):
     """Load the archive batch by batch, all or nothing; returns per-batch outcomes."""
-    from telemark.plans import bulk
     targets = _targets(spark, "archive_bulk")
     return bulk.archive_all_or_nothing(spark, _lines(spark, root), targets.path("archive"))
 
 
 def append_device_metrics(spark, root):
     """Write the device-counter fact table per batch; returns its content."""
-    from telemark.plans import ingest as I
     targets = _targets(spark, "device_metrics")
     staged = _staged(spark, root, targets)
     I.write_table(I.device_metric_rows(staged), targets.path("device_metrics"))
@@ -353,7 +353,6 @@ def append_device_metrics(spark, root):
 
 def append_app_metrics(spark, root):
     """Write the app-counter fact table per batch; returns its content."""
-    from telemark.plans import ingest as I
     targets = _targets(spark, "app_metrics")
     staged = _staged(spark, root, targets)
     I.write_table(I.app_metric_rows(staged), targets.path("app_metrics"))
@@ -362,7 +361,6 @@ def append_app_metrics(spark, root):
 
 def alert_sink(spark, root):
     """Append shutdown alerts per 30-second window; returns the alerts table."""
-    from telemark.plans import ingest as I
     targets = _targets(spark, "alerts")
     facts = I.device_metric_rows(_staged(spark, root, targets))
     I.write_table(I.alert_rows(facts), targets.path("alerts"))
@@ -378,7 +376,6 @@ JDBC_TEXT_TYPES = {c: "VARCHAR(4000)" for c in
 
 def jdbc_sink(spark, root):
     """Deliver the merged device table to a database table; returns it read back."""
-    from telemark.sinks import jdbc
     devices = D.upsert_devices(_lines(spark, root), known_devices(spark, root))
     cols = ["macAddress", "productId", "productName", "colorId", "colorName", "FirmwareVersion", "AppVersion"]
     jdbc.write_table(devices.select(*cols), JDBC_URL, JDBC_TABLE, JDBC_TEXT_TYPES)
@@ -389,8 +386,6 @@ def jdbc_sink(spark, root):
 
 def export_json(spark, root):
     """Write setting_changes as JSON lines; returns the lines read back."""
-    from telemark.sinks.formats import write_json_lines
-    from telemark.workspace import run_folder
     path = run_folder(spark, "export_json")
     write_json_lines(_changes(spark, root), path)
     return spark.read.text(path).select(F.col("value").alias("line"))
@@ -402,9 +397,6 @@ EXPORT_CSV_COLUMNS = ["macAddress", "productName", "colorName", "FirmwareVersion
 
 def export_csv(spark, root):
     """Write chosen device table columns as CSV; returns them read back."""
-    from telemark.sinks.formats import write_csv
-    from telemark.sources.files import read_csv_files
-    from telemark.workspace import run_folder
     path = run_folder(spark, "export_csv")
     write_csv(known_devices(spark, root), path, EXPORT_CSV_COLUMNS)
     return read_csv_files(spark, path, EXPORT_CSV_COLUMNS).drop("file_name")
@@ -412,6 +404,5 @@ def export_csv(spark, root):
 
 def patch_documents(spark, root):
     """Apply profile_edits to device_profiles; returns the accepted documents."""
-    from telemark.operators import patch as P
     return P.patch_documents(_profiles(spark, root), "profile_id", "doc",
                              read_table(spark, root, "profile_edits"))
