@@ -179,6 +179,15 @@ def backfill(spark: SparkSession, lines: DataFrame, known: DataFrame, targets: T
                        0 if latest is None else latest + 1)
 
 
+def lines_in_batches(lines: DataFrame, first_batch: int, last_batch: int,
+                     seconds: int = S.BATCH_SECONDS) -> DataFrame:
+    """Lines of batches ``first_batch..last_batch``, as an ``arrival_ts``
+    range that the Parquet scan applies to row groups."""
+    start = F.timestamp_seconds(F.lit(first_batch))
+    end = F.timestamp_seconds(F.lit(last_batch + seconds))
+    return lines.where((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end))
+
+
 def reprocess(spark: SparkSession, lines: DataFrame, known: DataFrame, targets: Targets,
               first_batch: int, last_batch: int, seconds: int = S.BATCH_SECONDS,
               spec: S.ReportSpec = S.DEFAULT_SPEC, feature: str = S.ALERT_FEATURE,
@@ -189,9 +198,7 @@ def reprocess(spark: SparkSession, lines: DataFrame, known: DataFrame, targets:
     The batch range becomes an ``arrival_ts`` range, which Parquet applies
     at the scan.  Returns ``table, rows`` for each rewritten table.
     """
-    start = F.timestamp_seconds(F.lit(first_batch))
-    end = F.timestamp_seconds(F.lit(last_batch + seconds))
-    in_range = lines.where((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end))
+    in_range = lines_in_batches(lines, first_batch, last_batch, seconds)
     staged_path = targets.path("_staged_range")
     staged_lines(in_range, spec).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)

@@ -37,3 +37,15 @@ def test_plan_has_no_python_and_no_single_partition(spark, sf001, name):
             if "Exchange SinglePartition" in line:
                 # Only partial aggregates (one row per task) may meet in one partition.
                 assert "partial_" in lines[i + 1], (name, line)
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
+    from telemark.operators import reports as R
+    from telemark.plans import ingest as I
+    from telemark.sources.tables import report_lines
+    lines = report_lines(spark, sf001)
+    plan = R.extract_devices(lines)._jdf.queryExecution().executedPlan().toString()
+    read = [l for l in plan.splitlines() if "ReadSchema" in l]
+    assert read and all("receiver" not in l.split("ReadSchema")[1] for l in read)
+    plan = I.lines_in_batches(lines, 1772582400, 1772586000)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(arrival_ts), GreaterThanOrEqual(arrival_ts" in plan
