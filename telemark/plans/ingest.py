@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark import spec as S
-from telemark.functions.time import batch_of
 from telemark.operators import batches as B
 from telemark.operators import devices as D
 from telemark.operators import reports as R

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import calendar
-import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from . import model
 
 # Timestamps in tests are naive and mean UTC, as Spark returns them in a UTC session.
-UTC = None
 
 
 def report(mac, color="red", fw="1.0", app="2.0", product=1, shutdown=None, extra=None):

@@ -3,7 +3,6 @@ import math
 from collections import defaultdict
 
 from telemark import jobs
-from telemark.operators import documents as Doc
 from telemark.operators import patch as P
 from telemark.operators import settings as St
 from telemark.sources.tables import read_table

@@ -102,9 +102,9 @@ def test_bad_flat_value_rejects_even_when_overridden(spark):
 
 def test_device_section_name_is_configurable(spark):
     doc = json.loads(json.dumps(BASE))
-    doc["harmanDevice"] = doc.pop("device")
+    doc["deviceInfo"] = doc.pop("device")
     df = _lines_df(spark, [json.dumps(doc)])
-    spec = S.ReportSpec(device_section="harmanDevice")
+    spec = S.ReportSpec(device_section="deviceInfo")
     assert R.extract_devices(df, spec).count() == 1
     assert R.extract_devices(df).count() == 0
 
