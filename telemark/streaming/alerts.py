@@ -61,3 +61,17 @@ class MicroBatchAlerts:
                  .select(F.lit(epoch).cast("bigint").alias("batch"), F.lit(self.feature).alias("feature"),
                          "total", B.alert_message(F.lit(self.feature), F.col("total")).alias("message")))
         write_slices(alert, self.path, ["batch"])
+
+
+def start_window_alerts(lines: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes",
+                        trigger: dict | None = None):
+    """Append window alerts to Parquet files at ``path`` as windows close."""
+    return (window_alerts(lines, delay).writeStream.format("parquet").outputMode("append")
+            .option("path", path).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": f"{S.BATCH_SECONDS} seconds"})).start())
+
+
+def start_micro_batch_alerts(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+    """Alert per micro-batch, cutting the stream every 30 seconds of wall clock."""
+    return (lines.writeStream.foreachBatch(MicroBatchAlerts(path)).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": f"{S.BATCH_SECONDS} seconds"})).start())
