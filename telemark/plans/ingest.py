@@ -119,10 +119,10 @@ def alert_rows(facts: DataFrame, feature: str = S.ALERT_FEATURE,
 
 
 def merge_device_table(spark: SparkSession, targets: Targets, known: DataFrame,
-                       reports: DataFrame, version: int) -> None:
+                       reports: DataFrame, version: int, table: DeviceTable | None = None) -> None:
     """Write version ``version`` of the device table: the newest earlier
     version (or the stored table when there is none) merged with ``reports``."""
-    table = DeviceTable(spark, targets.devices)
+    table = table or DeviceTable(spark, targets.devices)
     previous = table.latest_version(before=version)
     base = known if previous is None else table.read(previous)
     merged = D.merge_devices(D.device_state_from_table(base), D.device_state_from_reports(reports),

@@ -39,26 +39,53 @@ class DeviceTable:
     (``v=<n>``) and readers take the newest one.  A version appears only when
     its write job commits, and writing version ``n`` again replaces it, so a
     replayed merge is harmless.  Rows keep their merge order keys, so any
-    version can be merged again.
+    version can be merged again.  Versions are found by listing the folder,
+    without a Spark job.  :meth:`expire` removes versions this object wrote
+    that a newer one has replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.written: list[int] = []
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        p, fs = self._fs()
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v=") and name[2:].lstrip("-").isdigit():
+                out.append(int(name[2:]))
+        return sorted(out)
 
     def latest_version(self, before: int | None = None) -> int | None:
-        if not exists(self.spark, self.path):
-            return None
-        versions = self.spark.read.parquet(self.path).select("v").distinct()
-        if before is not None:
-            versions = versions.where(F.col("v") < before)
-        return versions.agg(F.max("v")).scalar()
+        candidates = [v for v in self.versions() if before is None or v < before]
+        return candidates[-1] if candidates else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.latest_version() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(self.path).where(F.col("v") == version).drop("v")
+        return self.spark.read.parquet(f"{self.path}/v={version}")
 
     def write(self, df: DataFrame, version: int) -> None:
         write_slices(df.withColumn("v", F.lit(version).cast("bigint")), self.path, ["v"])
+        self.written.append(version)
+
+    def expire(self, keep: int = 2) -> None:
+        """Delete versions written by this object, except the newest ``keep``
+        versions of the table."""
+        newest = self.versions()[-keep:]
+        p, fs = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        for v in list(self.written):
+            if v not in newest:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(p, f"v={v}"), True)
+                self.written.remove(v)

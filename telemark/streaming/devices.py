@@ -24,15 +24,19 @@ class MergeDevices:
         self.known = known
         self.path = path
         self.spec = spec
+        self.table: DeviceTable | None = None
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        table = DeviceTable(batch.sparkSession, self.path)
+        if self.table is None:
+            self.table = DeviceTable(batch.sparkSession, self.path)
+        table = self.table
         previous = table.latest_version(before=epoch)
         base = self.known if previous is None else table.read(previous)
         reports = R.extract_devices(batch, self.spec)
         merged = D.merge_devices(D.device_state_from_table(base), D.device_state_from_reports(reports),
                                  keep_order=True)
         table.write(merged, epoch)
+        table.expire(keep=2)
 
 
 def start_device_merge(lines: DataFrame, known: DataFrame, path: str, checkpoint: str,
