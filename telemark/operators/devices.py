@@ -17,6 +17,7 @@ from telemark import spec as S
 from telemark.functions.time import batch_of, hour_start
 from telemark.functions.versions import version_key
 from telemark.operators import reports as R
+from telemark.operators.frames import materialize
 from telemark.operators.ordered import with_previous
 
 ATTRIBUTES = ["productId", "productName", "colorId", "colorName"]
@@ -119,7 +120,8 @@ def device_snapshots(lines: DataFrame, known: DataFrame, seconds: int = S.BATCH_
     history is a per-(batch, device) aggregate joined to a per-device one;
     no running state is needed.
     """
-    reports = R.extract_devices(lines, spec).withColumn("batch", batch_of(F.col("arrival_ts"), seconds))
+    reports = materialize(R.extract_devices(lines, spec)
+                          .withColumn("batch", batch_of(F.col("arrival_ts"), seconds)))
     order = F.struct(F.col("arrival_ts"), F.col("seq"))
     per_batch = reports.groupBy("batch", "macAddress").agg(
         F.max_by(F.struct(*VERSIONS), order).alias("v"), F.max("arrival_ts").alias("last_seen"))
@@ -142,7 +144,8 @@ def device_attribute_conflicts(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_
 def version_downgrades(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC,
                        bucket_seconds: int = 3600) -> DataFrame:
     """Reports whose firmware version is below the device's previous report."""
-    reports = R.extract_devices(lines, spec).select("macAddress", "seq", "arrival_ts", "FirmwareVersion")
+    reports = materialize(R.extract_devices(lines, spec)
+                          .select("macAddress", "seq", "arrival_ts", "FirmwareVersion"))
     with_prev = with_previous(reports, "macAddress", "arrival_ts", "seq", ["FirmwareVersion"],
                               bucket_seconds=bucket_seconds)
     lower = version_key(F.col("FirmwareVersion")) < version_key(F.col("prev_FirmwareVersion"))

@@ -35,3 +35,16 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     combining and shuffles only the projected columns, never the raw text.
     """
     return df.distinct()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    Used where a plan reads the same parsed rows in several branches:
+    without it each branch would parse the lines again.  The checkpoint is
+    reliable storage in the shared folder (``spark.checkpoint.dir``), so a
+    lost executor does not lose it.
+    """
+    from telemark.workspace import shared_root
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
