@@ -176,6 +176,10 @@ def firmware_version_mix(spark, root):
     return D.firmware_version_mix(_lines(spark, root), known_devices(spark, root))
 
 
+def firmware_rollout_by_day(spark, root):
+    return D.firmware_rollout_by_day(_lines(spark, root), known_devices(spark, root))
+
+
 def new_devices_per_hour(spark, root):
     return D.new_devices_per_hour(_lines(spark, root), known_devices(spark, root))
 

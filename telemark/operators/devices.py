@@ -10,11 +10,11 @@ batches, merged in any order, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark import spec as S
-from telemark.functions.time import batch_of, hour_start
+from telemark.functions.time import batch_of, hour_start, utc_day
 from telemark.functions.versions import version_key
 from telemark.operators import reports as R
 from telemark.operators.frames import materialize
@@ -170,3 +170,46 @@ def new_devices_per_hour(lines: DataFrame, known: DataFrame,
     new = first.join(known.select("macAddress"), "macAddress", "left_anti")
     return (new.groupBy(hour_start(F.col("first_arrival")).alias("hour"))
             .agg(F.count("*").alias("new_devices")))
+
+
+def firmware_rollout_by_day(lines: DataFrame, known: DataFrame,
+                            spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataFrame:
+    """Per UTC day of the reported period, product and firmware version: how
+    many devices run that version at the end of the day, and their share of
+    the product's devices that day.
+
+    A device counts from the period's first day when stored, else from the
+    day of its first report, with the version of its latest report so far
+    (the stored version before that).  Work is proportional to version
+    changes, not to devices times days: each device contributes one +1/-1
+    pair per change, running sums run per (product, version), and each sum is
+    spread over the days until the next change of that count.
+    """
+    reports = materialize(R.extract_devices(lines, spec).withColumn("day", utc_day(F.col("arrival_ts"))))
+    bounds = reports.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    first_day, last_day = bounds.select("first").scalar(), bounds.select("last").scalar()
+    order = F.struct(F.lit(1).alias("rank"), F.col("arrival_ts"), F.col("seq"))
+    changes = reports.select("macAddress", "day", "FirmwareVersion", order.alias("o")).unionByName(
+        known.select("macAddress", first_day.alias("day"), "FirmwareVersion",
+                     F.struct(F.lit(0).alias("rank"), F.lit(None).cast("timestamp").alias("arrival_ts"),
+                              F.lit(None).cast("bigint").alias("seq")).alias("o")))
+    per_day = changes.groupBy("macAddress", "day").agg(F.max_by("FirmwareVersion", "o").alias("version"))
+    product = merge_devices(device_state_from_table(known), device_state_from_reports(reports)) \
+        .select("macAddress", "productId")
+    w = Window.partitionBy("macAddress").orderBy("day")
+    segments = (per_day.withColumn("until", F.lead("day").over(w))
+                .where(F.col("version").isNotNull()).join(product, "macAddress"))
+    events = segments.select("productId", "version", "day", F.lit(1).alias("delta")).unionByName(
+        segments.where(F.col("until").isNotNull())
+        .select("productId", "version", F.col("until").alias("day"), F.lit(-1).alias("delta")))
+    steps = events.groupBy("productId", "version", "day").agg(F.sum("delta").alias("delta"))
+    wv = Window.partitionBy("productId", "version").orderBy("day")
+    counts = (steps.withColumn("devices", F.sum("delta").over(wv.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("next", F.coalesce(F.lead("day").over(wv), F.date_add(last_day, 1))))
+    daily = counts.where(F.col("devices") > 0).select(
+        "productId", "version", "devices",
+        F.explode(F.sequence(F.col("day"), F.date_sub(F.col("next"), 1))).alias("day"))
+    share = F.col("devices") / F.sum("devices").over(Window.partitionBy("productId", "day"))
+    return daily.where(F.col("day") <= last_day).select(
+        "day", "productId", F.col("version").alias("FirmwareVersion"),
+        F.col("devices").cast("bigint").alias("devices"), share.alias("share"))
