@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemark.llm import merkle, mixing, packing, simhash, token_files
+from telemark.llm import html_text, merkle, mixing, packing, simhash, token_files, vectors
 from telemark.llm.tokens import vocabulary_path
 from telemark.sources.tables import read_table
 from telemark.workspace import run_folder
@@ -36,3 +36,13 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "tokens")
     token_files.write_tokens(read_table(spark, folder, "documents"), path, vocabulary_path())
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding among those of its label."""
+    return vectors.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(read_table(spark, folder, "pages"))
