@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from telemark.llm import html_text, merkle, mixing, packing, simhash, token_files, vectors
+from telemark.llm import html_text, merkle, mixing, packing, simhash, token_files, toxicity, vectors
 from telemark.llm.tokens import vocabulary_path
 from telemark.sources.tables import read_table
 from telemark.workspace import run_folder
@@ -46,3 +47,21 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract(read_table(spark, folder, "pages"))
+
+
+def held_out() -> Column:
+    """Documents whose labels are kept for evaluation: one in five, by checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model | None:
+    """A toxicity model from the labels that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.train(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, with the labels of one in five held out."""
+    scores = toxicity.score(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
