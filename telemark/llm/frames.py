@@ -12,15 +12,25 @@ from pyspark.sql import functions as F
 from telemark.workspace import run_folder
 
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     The written table cuts the lineage: work before it is done once, and a
-    lost executor costs only the tasks it was running.
+    lost executor costs only the tasks it was running.  Shuffle files of the
+    work before it are dropped as soon as the table is written.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def partitions(df: DataFrame) -> int:

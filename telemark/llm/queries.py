@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemark.llm import html_text, merkle, mixing, packing, simhash, token_files, toxicity, vectors
+from telemark.llm import html_text, merkle, mixing, packing, repeats, simhash, token_files, toxicity, vectors
 from telemark.llm.tokens import vocabulary_path
 from telemark.sources.tables import read_table
 from telemark.workspace import run_folder
@@ -65,3 +65,11 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity.score(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 50-byte strings of earlier ones, and a digest of the rest."""
+    result = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["begin"])
+    return result.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                         F.sha2("kept", 256).alias("kept_sha256"))
