@@ -89,3 +89,14 @@ def smallest_linked(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         if np.array_equal(new, root):
             return root
         root = new
+
+
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """For every run of ``width`` values, the place of its leftmost smallest one."""
+    low, at, span = values, np.zeros(len(values), np.int16), 1
+    while span < width:
+        step = min(span, width - span)
+        at = np.where(low[step:] < low[:-step], at[step:] + np.int16(step), at[:-step])
+        low = np.minimum(low[:-step], low[step:])
+        span += step
+    return np.arange(len(at)) + at

@@ -73,3 +73,23 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: int = MOST_
             .withColumn("whole", whole).withColumn("rest", rest)
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("whole") * F.col("size") + extra).cast("long").alias("taken")))
+
+
+def take_words(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: ``docs`` with each text as often as :func:`mix` takes it.
+
+    Whole epochs repeat the row.  The one document of a source that is taken in
+    part gives its first words, with single spaces between them.
+    """
+    shares = mix(docs, **options).groupBy("doc_id", "source", "size").agg(F.max("taken").alias("taken"))
+    sized = docs.withColumn("_size", word_count("text")).alias("docs")
+    same = (F.col("docs.doc_id").eqNullSafe(F.col("shares.doc_id")) & F.col("docs.source").eqNullSafe(F.col("shares.source"))
+            & (F.col("docs._size") == F.col("shares.size")))
+    taken, size = F.col("shares.taken"), F.col("docs._size")
+    copies = F.when(taken > 0, F.ceil(taken / size)).otherwise(0).cast("int")
+    begun = F.split(F.trim(F.regexp_replace("docs.text", r"[\x20\x09-\x0D]+", " ")), " ")
+    left = (taken - F.col("_copy") * size).cast("int")
+    text = F.when(left >= size, F.col("docs.text")).otherwise(F.array_join(F.slice(begun, 1, F.greatest(left, F.lit(0))), " "))
+    return (sized.join(shares.alias("shares"), same).where(taken > 0)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+            .select(*[text.alias("text") if name == "text" else F.col(f"docs.`{name}`") for name in docs.columns]))

@@ -135,7 +135,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     groups = max(1, sum(histogram.values()) // _RANK_GROUP)
-    order = [name for name in pieces.columns if name != "length"]
+    order = [name for name in ("doc_id", "piece", "start", "ids_crc32") if name in pieces.columns]
     keyed = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     before = (keyed.groupBy("length", "_group").count()
               .withColumn("_before", F.sum("count").over(
@@ -156,6 +156,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         (F.col("_offset") + F.pmod(nth, F.col("_per")) * F.col("length")).alias("offset"))
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Tokenize, cut and pack whole documents; see :func:`token_pieces` and :func:`pack`."""
-    return pack(stored(token_pieces(docs, vocabulary, capacity), "pieces"), capacity)
+    return pack(stored(token_pieces(docs, vocabulary, capacity, with_ids=with_ids), "pieces"), capacity)

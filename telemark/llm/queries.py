@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemark.llm import html_text, merkle, mixing, packing, repeats, simhash, token_files, toxicity, vectors
+from telemark.llm import html_text, merkle, mixing, packing, passages, repeats, simhash, token_files, toxicity, vectors
 from telemark.llm.tokens import vocabulary_path
 from telemark.sources.tables import read_table
 from telemark.workspace import run_folder
@@ -54,17 +54,18 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model | None:
-    """A toxicity model from the labels that are not held out."""
-    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.train(read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def toxicity_model(docs: DataFrame, folder: str) -> toxicity.Model | None:
+    """A toxicity model from the labels of ``docs`` that are not held out."""
+    labels = read_table(docs.sparkSession, folder, "labels").where(~held_out()).select("doc_id", "toxic")
+    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, with the labels of one in five held out."""
-    scores = toxicity.score(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
-    return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    docs = read_table(spark, folder, "documents")
+    abuse = toxicity.scorer(toxicity_model(docs, folder))
+    return (docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), abuse("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
 def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +74,8 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["begin"])
     return result.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                          F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuzzy passages of 50 words or more that documents share with earlier ones."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))

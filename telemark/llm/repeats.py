@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from telemark.llm.frames import group_starts, partitions, stored, utf8, whole_groups
+from telemark.llm.frames import group_starts, partitions, stored, utf8, whole_groups, window_minima
 from telemark.llm.suffixes import deep_shallow
 
 LENGTH = 50
@@ -38,15 +40,7 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
     hashes = (words[:-8] * _MIX[0]) ^ (words[8:] * _MIX[1])
     hashes ^= hashes >> np.uint64(31)
     hashes *= _MIX[0]
-    low, at = (hashes >> np.uint64(32)).astype(np.uint32), np.zeros(len(hashes), np.int8)
-    span, width = 1, length - _ANCHOR + 1
-    while span < width:
-        step = min(span, width - span)
-        later = low[step:] < low[:-step]
-        at = np.where(later, at[step:] + np.int8(step), at[:-step])
-        low = np.minimum(low[:-step], low[step:])
-        span += step
-    place = np.arange(count) + at[:count]
+    place = window_minima((hashes >> np.uint64(32)).astype(np.uint32), length - _ANCHOR + 1)
     first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
     return hashes[place[first]].view(np.int64), first, np.diff(np.r_[first, count])
 
@@ -204,8 +198,8 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, removed, kept`` for every row of ``docs`` (doc_id, text).
+def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``carry`` and ``n_bytes, removed, kept`` for every row of ``docs`` (doc_id, text).
 
     ``removed`` holds the maximal runs of bytes that a 50-byte string shared
     with a smaller doc_id covers, ``kept`` the bytes left.  Texts are judged as
@@ -213,8 +207,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     empty, rows with equal doc_id do not affect each other, and rows without a
     doc_id count as the last document.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"),
-                        utf8("text").alias("text")).withColumn("version", F.hash("text"))
+    texts = docs.select(
+        F.struct(*carry).alias("carried"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"),
+        utf8("text").alias("text")).withColumn("version", F.hash("text"))
     spans = stored(repeated_spans(texts.select("doc", "version", "text")), "repeats")
     by_doc = spans.groupBy("doc", "version").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
 
@@ -228,8 +223,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2])))
             size = pc.binary_length(batch["text"]).cast(pa.int64())
             run = pa.struct([("begin", pa.int32()), ("end", pa.int32())])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], size, pa.array(removed, pa.list_(run)), pa.array(kept, pa.binary())],
-                                             ["doc_id", "n_bytes", "removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch["carried"], size, pa.array(removed, pa.list_(run)), pa.array(kept, pa.binary())],
+                                             ["carried", "n_bytes", "removed", "kept"])
 
-    return (texts.join(by_doc, ["doc", "version"], "left").select("doc_id", "text", "spans")
-            .mapInArrow(remove, "doc_id long, n_bytes long, removed array<struct<begin:int,end:int>>, kept binary"))
+    carried = texts.schema["carried"].dataType.simpleString()
+    return (texts.join(by_doc, ["doc", "version"], "left").select("carried", "text", "spans")
+            .mapInArrow(remove, f"carried {carried}, n_bytes long, removed array<struct<begin:int,end:int>>, kept binary")
+            .select("carried.*", "n_bytes", "removed", "kept"))
+
+
+@F.pandas_udf(StringType())
+def whole_characters(data: pd.Series) -> pd.Series:
+    """Bytes as text, without characters of which a removed run took a part."""
+    return data.map(lambda kept: bytes(kept).decode("utf-8", "ignore"))

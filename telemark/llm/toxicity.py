@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import log
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import PandasUDFType
 
 from telemark.llm.automaton import Automaton, Term
 
@@ -128,20 +129,18 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
     return Model(terms, _fit(x, np.array(toxic, float), np.array([total[int(bad)] / drawn[bad] for bad in toxic])))
 
 
-def score(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``doc_id, score`` for every row of ``docs`` (doc_id, text), each whole text read.
+def scorer(model: Model | None) -> Callable[[Column | str], Column]:
+    """A column function: the probability of abuse, 0 to 1, of whole texts.
 
-    The score is the probability of abuse, 0 to 1.  NULL texts are empty; they
-    get the score of a text without matches.  Without a model all scores are 0.
+    NULL texts are empty; they get the score of a text without matches.
+    Without a model all scores are 0.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Automaton(model.terms) if model else None
-        for rows in batches:
-            values = np.zeros(rows.num_rows)
-            if model and rows.num_rows:
-                x = np.array([features(text.as_py(), automaton) for text in rows["text"]])
-                values = 1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30)))
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(values)], ["doc_id", "score"])
-
-    return (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-            .mapInArrow(run, "doc_id long, score double"))
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = Automaton(model.terms)
+        for texts in batches:
+            x = np.array([features(text or "", automaton) for text in texts]).reshape(len(texts), -1)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30))) if len(texts) else [], dtype=float)
+
+    if model is None:
+        return lambda text: F.lit(0.0)
+    return F.pandas_udf(run, "double", PandasUDFType.SCALAR_ITER)
