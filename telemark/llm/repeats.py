@@ -28,33 +28,43 @@ _LAST = (1 << 63) - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hashed(data: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the 16-byte strings at ``places`` of ``data``, or at all places."""
+    words = np.ndarray(max(0, len(data) - 7), "<u8", np.ascontiguousarray(data), strides=(1,))
+    left, right = (words[:-8], words[8:]) if places is None else (words[places], words[places + 8])
+    hashes = (left * _MIX[0]) ^ (right * _MIX[1])
+    hashes ^= hashes >> np.uint64(31)
+    hashes *= _MIX[0]
+    return hashes
+
+
+def anchors(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cover all ``length``-byte strings of ``data`` by their anchors.
 
-    Returns anchor hashes, and the first start and number of the consecutive
-    strings each one covers.  A string's anchor is its 16-byte part with the
-    lowest hash, the leftmost of equals.
+    Returns anchor hashes and places, and the first start and number of the
+    consecutive strings each one covers.  A string's anchor is its 16-byte
+    part with the lowest hash, the leftmost of equals.
     """
-    count = len(data) - length + 1
-    words = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
-    hashes = (words[:-8] * _MIX[0]) ^ (words[8:] * _MIX[1])
-    hashes ^= hashes >> np.uint64(31)
-    hashes *= _MIX[0]
+    hashes = _hashed(data)
     place = window_minima((hashes >> np.uint64(32)).astype(np.uint32), length - _ANCHOR + 1)
     first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    return hashes[place[first]].view(np.int64), first, np.diff(np.r_[first, count])
+    return hashes[place[first]].view(np.int64), place[first], first, np.diff(np.r_[first, len(place)])
+
 
+def _batch_anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document number, hash and packed position of all anchors of a batch of texts.
 
-def _batch_anchors(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Document number, hash, start and string count of all anchors of a batch of texts."""
+    A position packs the first start, the anchor's distance from it and the
+    number of starts into one integer: ``start << 16 | distance << 8 | count << 1``.
+    """
     found = []
     sizes = np.diff(offsets)
     for doc in np.flatnonzero(sizes >= LENGTH):
         text = data[offsets[doc]:offsets[doc + 1]]
         for begin in range(0, len(text) - LENGTH + 1, _SCAN):
-            key, start, count = anchors(text[begin:begin + _SCAN + LENGTH - 1])
-            found.append((np.full(len(key), doc), key, start + begin, count))
-    return tuple(np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
+            key, place, start, count = anchors(text[begin:begin + _SCAN + LENGTH - 1])
+            found.append((np.full(len(key), doc), key, start + begin << 16 | place - start << 8 | count << 1))
+    return tuple(np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
 def _column(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +80,7 @@ def _spread(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 
 def _shared_anchors(docs: DataFrame) -> DataFrame:
-    """``doc, version, key, start, count`` of anchors that occur more than once.
+    """``doc, position`` of anchors that occur more than once.
 
     Anchors that a task meets twice are known to be shared; only the first of
     them is sent to its key's group, so a passage in a third of all documents
@@ -78,27 +88,23 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, key, start, count = _batch_anchors(*_column(batch["text"]))
+            doc, key, position = _batch_anchors(*_column(batch["text"]))
             _, first, inverse, times = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-            sure = times[inverse] > 1
             lead = np.zeros(len(key), bool)
             lead[first] = True
             ids = batch["doc"].to_numpy()[doc]
-            route = np.where(lead, key, _spread(ids, start))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(route), pa.array(~lead), pa.array(sure), pa.array(key), pa.array(ids), batch["version"].take(pa.array(doc)),
-                 pa.array(start.astype(np.int32)), pa.array(count.astype(np.int8))], names)
+                [pa.array(np.where(lead, key, _spread(ids, position))), pa.array(ids), pa.array(position | (times[inverse] > 1))],
+                ["key", "doc", "position"])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["route", "settled"]):
-            starts = group_starts(table, ["route", "settled"])
-            several = np.repeat(np.diff(np.r_[starts, table.num_rows]) > 1, np.diff(np.r_[starts, table.num_rows]))
-            yield from table.filter(pa.array(several | table["sure"].to_numpy())).select(names[3:]).to_batches()
+        for table in whole_groups(batches, ["key"]):
+            size = np.diff(np.r_[group_starts(table, ["key"]), table.num_rows])
+            shared = np.repeat(size > 1, size) | (table["position"].to_numpy() & 1 == 1)
+            yield from table.filter(pa.array(shared)).select(["doc", "position"]).to_batches()
 
-    names = ["route", "settled", "sure", "key", "doc", "version", "start", "count"]
-    kinds = "key long, doc long, version int, start int, count byte"
-    return (docs.mapInArrow(find, "route long, settled boolean, sure boolean, " + kinds)
-            .repartition(partitions(docs), "route").sortWithinPartitions("route", "settled").mapInArrow(keep, kinds))
+    return (docs.select("doc", "text").mapInArrow(find, "key long, doc long, position long")
+            .repartition(partitions(docs), "key").sortWithinPartitions("key").mapInArrow(keep, "doc long, position long"))
 
 
 def _repeated_in(table: pa.Table) -> tuple[np.ndarray, ...]:
@@ -131,8 +137,14 @@ def _repeated_in(table: pa.Table) -> tuple[np.ndarray, ...]:
         if len(hit):
             fresh = np.r_[True, (np.diff(hit) > 1) | (row[hit[1:]] != row[hit[:-1]])]
             run_start, run_end = hit[fresh], hit[np.r_[fresh[1:], True]]
-            # Equal contexts in one and the same document repeat what their head repeats.
-            rows.append(head[row[run_start]]), begins.append(shift[run_start]), ends.append(shift[run_end] + LENGTH)
+            # A document may hold a context several times; each place repeats what the head does.
+            alike = np.flatnonzero(lowest[code] == doc)
+            alike = alike[np.argsort(code[alike], kind="stable")]
+            own = code[head[row[run_start]]]
+            low, high = np.searchsorted(code[alike], own), np.searchsorted(code[alike], own, "right")
+            run = np.repeat(np.arange(len(own)), high - low)
+            rows.append(alike[np.arange(len(run)) - np.repeat(np.cumsum(high - low) - high, high - low)])
+            begins.append(shift[run_start][run]), ends.append(shift[run_end][run] + LENGTH)
     return tuple(np.concatenate(part) for part in (rows, begins, ends))
 
 
@@ -140,18 +152,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc, version, begin, end`` of bytes covered by a 50-byte string that
     also starts in a document with a smaller ``doc`` (columns doc, version, text)."""
     marks = stored(_shared_anchors(docs), "anchors")
-    by_doc = marks.groupBy("doc", "version").agg(F.collect_list(F.struct("key", "start", "count")).alias("marks"))
+    by_doc = marks.groupBy("doc").agg(F.collect_list("position").alias("marks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             marks = batch["marks"]
             doc = np.repeat(np.arange(batch.num_rows), pc.list_value_length(marks).to_numpy())
-            fields = marks.flatten()
-            key, start, count = (fields.field(k).to_numpy() for k in range(3))
-            ids = batch["doc"].to_numpy()[doc]
+            position = marks.flatten().to_numpy()
+            start, distance, count = position >> 16, position >> 8 & 255, (position & 255) >> 1
             offsets, data = _column(batch["text"])
-            begin = offsets[doc].astype(np.int64) + start
-            size = count.astype(np.int64) + LENGTH - 1
+            begin, size = offsets[doc] + start, count + LENGTH - 1
+            # Rows that share a doc_id get each other's marks, which may lie beyond their text.
+            inside = begin + size <= offsets[doc + 1]
+            doc, start, distance, count, begin, size = (x[inside] for x in (doc, start, distance, count, begin, size))
+            key, ids = _hashed(data, begin + distance).view(np.int64), batch["doc"].to_numpy()[doc]
             ends = np.cumsum(size)
             joined = data[np.repeat(begin - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
             contexts = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(np.r_[0, ends]), pa.py_buffer(joined)])
@@ -162,7 +176,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             settled = lowest[code] < ids
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.where(settled, _spread(ids, start), key)), pa.array(settled), pa.array(ids), batch["version"].take(pa.array(doc)),
-                 pa.array(start), pa.array(count), pc.if_else(pa.array(settled), pa.scalar(b"", pa.large_binary()), contexts).cast(pa.binary())],
+                 pa.array(start.astype(np.int32)), pa.array(count.astype(np.int8)), pc.if_else(pa.array(settled), pa.scalar(b"", pa.large_binary()), contexts).cast(pa.binary())],
                 ["key", "settled", "doc", "version", "start", "count", "context"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +196,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                      pa.array((start + begin).astype(np.int32)), pa.array((start + end).astype(np.int32))], ["doc", "version", "begin", "end"])
 
     kinds = "key long, settled boolean, doc long, version int, start int, count byte, context binary"
-    return (docs.join(by_doc, ["doc", "version"]).select("doc", "version", "text", "marks").mapInArrow(cut, kinds)
+    return (docs.join(by_doc, "doc").select("doc", "version", "text", "marks").mapInArrow(cut, kinds)
             .repartition(partitions(docs), "key").sortWithinPartitions("key", "settled")
             .mapInArrow(compare, "doc long, version int, begin int, end int"))
 
