@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
+from string import punctuation
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 
-# Byte-level BPE never merges across a single space between two words, so a
-# text can be cut there and every piece looked up by itself.
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
-_SPACE_RUN = re.compile(r"\s ")
-_KNOWN_PIECES = 500_000
+# Byte-level BPE never merges across a single space or line feed between two
+# words, so a text can be cut there and every word looked up by itself.
+_SPACE_RUN = re.compile(r"\s[ \n]|\A\s|\s\Z")
+_KNOWN_PIECES = 800_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -22,33 +23,89 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies spell bytes: printable ones as themselves,
+    the others as the letters from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {byte: chr(0x100 + k) for k, byte in enumerate(byte for byte in range(256) if byte not in plain)}
+
+
+_LETTERS = _byte_letters()
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for, and queues new ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class Encoder:
     """Texts to token ids as little-endian unsigned 32-bit bytes.
 
-    Every distinct word of a batch is encoded once; ids of words already met
-    are remembered, up to a fixed number of words.
+    Every distinct word is encoded once and remembered, up to a fixed number of
+    words.  Words of letters go straight to the merge model; punctuation after
+    them is a unit of its own.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
+        self._numbers = _Numbers()
+        self._ids: list[bytes] = []
+        self._tails: dict[str, bytes] = {}
+
+    def _plain(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _learn(self) -> None:
+        """Find the ids of new words.
+
+        A word stands for itself after a space, or as it is if it starts with a
+        line feed.  One with punctuation after it waits for the word without.
+        """
+        waiting = []
+        for word in self._numbers.new:  # grows while words without their punctuation join it
+            if word.isalpha():
+                spelled = _LETTERS[32] + (word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS))
+                ids = [token.id for token in self._model.tokenize(spelled)]
+                self._ids.append(pack(f"<{len(ids)}I", *ids))
+                continue
+            stem = word.rstrip(punctuation)
+            if stem == word or not stem[-1:].isalnum():
+                self._ids.append(self._plain(word if word[0] == "\n" else " " + word))
+                continue
+            tail = word[len(stem):]
+            if tail not in self._tails:
+                self._tails[tail] = self._plain(tail)
+            waiting.append((len(self._ids), self._numbers[stem], self._tails[tail]))
+            self._ids.append(b"")
+        for number, stem, tail in waiting:
+            self._ids[number] = self._ids[stem] + tail
+        self._numbers.new.clear()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._known) > _KNOWN_PIECES:
-            self._known.clear()
-        split = [_pieces(text) for text in texts]
-        new = list({piece for pieces in split for piece in pieces if piece not in self._known})
-        for piece, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[piece] = np.asarray(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
-
-
-def _pieces(text: str) -> list[str]:
-    if text[:1] == " " or text[-1:] == " " or _SPACE_RUN.search(text):
-        return _WORD_START.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+        if len(self._ids) > _KNOWN_PIECES:
+            self._numbers.clear(), self._ids.clear(), self._tails.clear()
+        collecting = gc.isenabled()
+        gc.disable()  # long lists without cycles, which it would scan again and again
+        try:
+            # A line feed before the text, one id, spares its first word an entry of its own.
+            numbered = [[*map(self._numbers.__getitem__, f" \n{text}".replace("\n", " \n").split(" ")[2:])]
+                        if text and not _SPACE_RUN.search(text) else None for text in texts]
+            self._learn()
+            return [b"".join(map(self._ids.__getitem__, words))[4:] if words else self._plain(text) for text, words in zip(texts, numbered)]
+        finally:
+            if collecting:
+                gc.enable()
 
 
 _encoders: dict[str, Encoder] = {}
