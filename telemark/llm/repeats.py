@@ -109,7 +109,7 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
 
 def _repeated_in(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Row, first byte and end of repeated runs among contexts of whole anchor groups."""
-    doc, count = table["doc"].to_numpy(), table["count"].to_numpy().astype(np.int64)
+    doc, count = table["doc"].to_numpy(), (table["position"].to_numpy() & 255) >> 1
     contexts = table["context"].combine_chunks().dictionary_encode()
     code = contexts.indices.to_numpy()
     lowest = np.full(len(contexts.dictionary), _LAST)
@@ -155,7 +155,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     by_doc = marks.groupBy("doc").agg(F.collect_list("position").alias("marks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+        for batch in batches:
             marks = batch["marks"]
             doc = np.repeat(np.arange(batch.num_rows), pc.list_value_length(marks).to_numpy())
             position = marks.flatten().to_numpy()
@@ -169,35 +169,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             ends = np.cumsum(size)
             joined = data[np.repeat(begin - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
             contexts = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(np.r_[0, ends]), pa.py_buffer(joined)])
-            # Of equal contexts in a batch only one of the smallest document needs the others' company.
+            # Of equal contexts in a batch only those of the smallest document need the others' company.
             code = contexts.dictionary_encode().indices.to_numpy()
             lowest = np.full(code.max(initial=-1) + 1, _LAST)
             np.minimum.at(lowest, code, ids)
             settled = lowest[code] < ids
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(settled, _spread(ids, start), key)), pa.array(settled), pa.array(ids), batch["version"].take(pa.array(doc)),
-                 pa.array(start.astype(np.int32)), pa.array(count.astype(np.int8)), pc.if_else(pa.array(settled), pa.scalar(b"", pa.large_binary()), contexts).cast(pa.binary())],
-                ["key", "settled", "doc", "version", "start", "count", "context"])
+                [pa.array(np.where(settled, _spread(ids, start), key)), pa.array(ids), batch["version"].take(pa.array(doc)),
+                 pa.array(start << 8 | count << 1 | settled), pc.if_else(pa.array(settled), pa.scalar(b"", pa.large_binary()), contexts).cast(pa.binary())],
+                ["key", "doc", "version", "position", "context"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key", "settled"], 40_000):
-            done = table["settled"].to_numpy()
-            for part, settled in ((table.filter(pa.array(done)), True), (table.filter(pa.array(~done)), False)):
-                if settled:
-                    row, begin = np.arange(part.num_rows), np.zeros(part.num_rows, np.int64)
-                    end = part["count"].to_numpy().astype(np.int64) + LENGTH - 1
-                elif part.num_rows:
-                    row, begin, end = _repeated_in(part)
-                else:
-                    continue
-                start = part["start"].to_numpy()[row]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part["doc"].to_numpy()[row]), pa.array(part["version"].to_numpy()[row]),
-                     pa.array((start + begin).astype(np.int32)), pa.array((start + end).astype(np.int32))], ["doc", "version", "begin", "end"])
-
-    kinds = "key long, settled boolean, doc long, version int, start int, count byte, context binary"
-    return (docs.join(by_doc, "doc").select("doc", "version", "text", "marks").mapInArrow(cut, kinds)
-            .repartition(partitions(docs), "key").sortWithinPartitions("key", "settled")
+        for table in whole_groups(batches, ["key"], 40_000):
+            settled = table["position"].to_numpy() & 1 == 1
+            alone, rest = np.flatnonzero(settled), np.flatnonzero(~settled)
+            row, begin, end = _repeated_in(table.take(pa.array(rest)))
+            row = np.concatenate([alone, rest[row]])
+            position = table["position"].to_numpy()
+            start = (position >> 8)[row]
+            begin = np.concatenate([np.zeros(len(alone), np.int64), begin])
+            end = np.concatenate([((position & 255) >> 1)[alone] + LENGTH - 1, end])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(table["doc"].to_numpy()[row]), pa.array(table["version"].to_numpy()[row]),
+                 pa.array((start + begin).astype(np.int32)), pa.array((start + end).astype(np.int32))], ["doc", "version", "begin", "end"])
+
+    return (docs.join(by_doc, "doc").select("doc", "version", "text", "marks")
+            .mapInArrow(cut, "key long, doc long, version int, position long, context binary")
+            .repartition(partitions(docs), "key").sortWithinPartitions("key")
             .mapInArrow(compare, "doc long, version int, begin int, end int"))
 
 
