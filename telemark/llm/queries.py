@@ -56,8 +56,7 @@ def held_out() -> Column:
 
 def toxicity_model(docs: DataFrame, folder: str) -> toxicity.Model | None:
     """A toxicity model from the labels of ``docs`` that are not held out."""
-    labels = read_table(docs.sparkSession, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(docs, read_table(docs.sparkSession, folder, "labels").where(~held_out()))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ other as abuse.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
 from math import log
 from typing import NamedTuple
@@ -52,12 +52,14 @@ def learn_terms(texts: list[set[str]], toxic: list[bool], cover: int = 4, least:
     under the share ``least`` of them.  Cover keeps out words that merely come
     with the terms of one much-copied text.
     """
-    holders: dict[str, set[int]] = defaultdict(set)
-    for number in (number for number, bad in enumerate(toxic) if bad):
-        for form in _forms(texts[number]):
+    marked = [number for number, bad in enumerate(toxic) if bad]
+    enough = max(3, least * len(marked))
+    times = Counter(form for number in marked for form in _forms(texts[number]))
+    holders: dict[str, set[int]] = {form: set() for form, count in times.items() if count >= enough}
+    del times
+    for number in marked:
+        for form in _forms(texts[number]) & holders.keys():
             holders[form].add(number)
-    enough = max(3, least * sum(toxic))
-    holders = {form: held for form, held in holders.items() if len(held) >= enough}
     clean = Counter(form for words, bad in zip(texts, toxic) if not bad for form in _forms(words) if form in holders)
     marks: Counter = Counter()
     terms: list[Term] = []
@@ -110,23 +112,28 @@ def _fit(x: np.ndarray, y: np.ndarray, importance: np.ndarray, steps: int = 25)
     return w
 
 
-def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
-    """Learn from ``labelled`` (text, toxic 0/1): at most ``rows`` texts of either
-    label, in the order of a hash of the text.  NULL labels are ignored; None
-    if no text is labelled toxic."""
-    known = labelled.where("toxic IN (0, 1) AND text IS NOT NULL").select("text", "toxic")
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model | None:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1).
+
+    At most ``rows`` labels of either kind are used, in the order of a hash of
+    the id, so that only their texts are fetched.  NULL labels, ids and texts
+    are ignored; None if no text is labelled toxic.
+    """
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
     total = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    if not total.get(1):
-        return None
-    part = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(rows) for label in (0, 1)]
-    sample = part[0].union(part[1]).collect()
+    part = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for label in (0, 1)]
+    # At most 2 * rows ids, so they can go to every task.
+    drawn = F.broadcast(part[0].union(part[1]))
+    sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(drawn, "doc_id").collect()
     toxic = [row["toxic"] == 1 for row in sample]
+    if not any(toxic):
+        return None
     words = [set(_WORD.findall(row["text"].lower())) for row in sample]
     terms = _tolerant(learn_terms(words, toxic), words, toxic)
     automaton = Automaton(terms)
     x = np.array([features(row["text"], automaton) for row in sample])
-    drawn = Counter(toxic)
-    return Model(terms, _fit(x, np.array(toxic, float), np.array([total[int(bad)] / drawn[bad] for bad in toxic])))
+    count = Counter(toxic)
+    return Model(terms, _fit(x, np.array(toxic, float), np.array([total[int(bad)] / count[bad] for bad in toxic])))
 
 
 def scorer(model: Model | None) -> Callable[[Column | str], Column]:
