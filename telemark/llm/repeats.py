@@ -74,9 +74,9 @@ def _column(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds, np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
-def _spread(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Keys that deal out rows which need no partner."""
-    return ((doc.astype(np.uint64) + _MIX[0]) * _MIX[1] + start.astype(np.uint64) * _MIX[0]).view(np.int64)
+def _spread(doc: np.ndarray) -> np.ndarray:
+    """Keys that deal out rows which need no partner; a document's stay together, where they compress."""
+    return ((doc.astype(np.uint64) + _MIX[0]) * _MIX[1]).view(np.int64)
 
 
 def _shared_anchors(docs: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
             lead[first] = True
             ids = batch["doc"].to_numpy()[doc]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(lead, key, _spread(ids, position))), pa.array(ids), pa.array(position | (times[inverse] > 1))],
+                [pa.array(np.where(lead, key, _spread(ids))), pa.array(ids), pa.array(position | (times[inverse] > 1))],
                 ["key", "doc", "position"])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +175,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             np.minimum.at(lowest, code, ids)
             settled = lowest[code] < ids
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(settled, _spread(ids, start), key)), pa.array(ids), batch["version"].take(pa.array(doc)),
+                [pa.array(np.where(settled, _spread(ids), key)), pa.array(ids), batch["version"].take(pa.array(doc)),
                  pa.array(start << 8 | count << 1 | settled), pc.if_else(pa.array(settled), pa.scalar(b"", pa.large_binary()), contexts).cast(pa.binary())],
                 ["key", "doc", "version", "position", "context"])
 
