@@ -15,7 +15,7 @@ VOCABULARY = "byte_bpe_50k.json"
 # Byte-level BPE never merges across a single space or line feed between two
 # words, so a text can be cut there and every word looked up by itself.
 _SPACE_RUN = re.compile(r"\s[ \n]|\A\s|\s\Z")
-_KNOWN_PIECES = 800_000
+_KNOWN_PIECES = 250_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
