@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # JSON insignificant white space (RFC 8259): space, tab, line feed, carriage return.
 _WS = "[ \\t\\r\\n]"
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_SIGNED_DIGITS = "^[+-]?[0-9]+$"
+_SIGNED_DIGITS = "^[+-]?[0-9]+\\z"
 _NUMERIC_TEXT = "^[ \\t\\r\\n]*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?[ \\t\\r\\n]*$"
 
 # A JSON integer literal is stored as an integral type unless it needs more
@@ -30,6 +30,19 @@ _WIDE_INTEGER = "^DECIMAL\\((19|[2-9][0-9]),0\\)$"
 KINDS = ("array", "boolean", "integer", "number", "object", "string")
 
 
+def parse_value(text: Column) -> Column:
+    """Parse text that must hold exactly one JSON value of any kind; NULL otherwise.
+
+    The parser stops at the end of the first value, so the text is read as the
+    only element of an array and as the only member of an object; text after
+    the value breaks one of the two.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    single = F.size(F.try_variant_get(element, "$", "array<variant>")) == 1
+    return F.when(single & member.isNotNull(), F.try_variant_get(element, "$[0]", "variant"))
+
+
 def parse_document(text: Column) -> Column:
     """Parse text that must hold exactly one JSON object; NULL otherwise.
 

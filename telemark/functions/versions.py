@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_VERSION = "^[0-9]+(\\.[0-9]+)*$"
+_VERSION = "^[0-9]+(\\.[0-9]+)*\\z"
 
 
 def is_version(v: Column) -> Column:

@@ -40,7 +40,7 @@ def prepared_edits(edits: DataFrame) -> DataFrame:
     ``bad`` marks a value that is text but not JSON."""
     parts = F.split(F.substring(F.col("key"), 2, 1 << 30), "/")
     idx_token = F.try_element_at(parts, F.lit(2))
-    parsed = F.try_parse_json(F.col("value"))
+    parsed = J.parse_value(F.col("value"))
     return edits.select(
         "profile_id", "edit_id", "op",
         _unescape(F.element_at(parts, 1)).alias("name"),
