@@ -58,6 +58,8 @@ def blocks(html: str) -> list[Block]:
         at = match.end()
         tag = (match["tag"] or "").lower()
         if tag in BLOCKS:
+            if match["end"] and tag != "p" and all(tag != name for name, _ in stack):
+                continue
             close()
             if match["end"]:
                 if any(tag == name for name, _ in stack):
