@@ -24,6 +24,7 @@ from telemark.plans import ingest as I
 from telemark.plans.ingest import Targets
 from telemark.sinks import jdbc
 from telemark.sinks.formats import write_csv, write_json_lines
+from telemark.sinks.tables import Extent, append_lines
 from telemark.sources.files import read_csv_files
 from telemark.sources.tables import known_devices, read_table, report_lines
 from telemark.workspace import run_folder
@@ -337,7 +338,7 @@ def _staged(spark, root, targets):
 def archive_stream(spark, root):
     """Archive every parseable line; returns the archive table."""
     targets = _targets(spark, "archive")
-    I.write_table(I.archive_rows(_staged(spark, root, targets)), targets.path("archive"))
+    append_lines(I.archive_rows(_staged(spark, root, targets)), targets.path("archive"))
     return I.read_table(spark, targets, "archive").drop("batch")
 
 
@@ -351,7 +352,7 @@ def append_device_metrics(spark, root):
     """Write the device-counter fact table per batch; returns its content."""
     targets = _targets(spark, "device_metrics")
     staged = _staged(spark, root, targets)
-    I.write_table(I.device_metric_rows(staged), targets.path("device_metrics"))
+    append_lines(I.device_metric_rows(staged), targets.path("device_metrics"))
     return I.read_table(spark, targets, "device_metrics")
 
 
@@ -359,7 +360,7 @@ def append_app_metrics(spark, root):
     """Write the app-counter fact table per batch; returns its content."""
     targets = _targets(spark, "app_metrics")
     staged = _staged(spark, root, targets)
-    I.write_table(I.app_metric_rows(staged), targets.path("app_metrics"))
+    append_lines(I.app_metric_rows(staged), targets.path("app_metrics"))
     return I.read_table(spark, targets, "app_metrics")
 
 
@@ -367,7 +368,8 @@ def alert_sink(spark, root):
     """Append shutdown alerts per 30-second window; returns the alerts table."""
     targets = _targets(spark, "alerts")
     facts = I.device_metric_rows(_staged(spark, root, targets))
-    I.write_table(I.alert_rows(facts), targets.path("alerts"))
+    append_lines(facts, targets.path("device_metrics"))
+    I.refresh_alerts(spark, targets, Extent.of(facts).hours)
     return I.read_table(spark, targets, "alerts")
 
 

@@ -9,7 +9,7 @@ from telemark import spec as S
 from telemark.functions import json as J
 from telemark.functions.time import batch_of
 from telemark.operators.frames import evaluate_once, one_per_seq
-from telemark.plans.ingest import write_table
+from telemark.sinks.tables import append_lines
 
 
 def archive_all_or_nothing(spark: SparkSession, lines: DataFrame, archive_path: str,
@@ -33,6 +33,6 @@ def archive_all_or_nothing(spark: SparkSession, lines: DataFrame, archive_path:
     loaded = outcome.where("loaded").select("batch")
     rows = (staged.join(loaded, "batch", "left_semi")
             .select("batch", "seq", "arrival_ts", "receiver", F.col("value").alias("doc")))
-    write_table(rows, archive_path)
+    append_lines(rows, archive_path)
     return outcome.select("batch", "lines", "bad", "loaded",
                           F.when(F.col("loaded"), F.col("lines")).otherwise(F.lit(0)).cast("bigint").alias("written"))

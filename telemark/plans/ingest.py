@@ -10,6 +10,9 @@ scan and a lost executor never forces a re-parse.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,23 +23,30 @@ from telemark.operators import batches as B
 from telemark.operators import devices as D
 from telemark.operators import reports as R
 from telemark.operators.frames import one_per_seq
-from telemark.sinks.tables import DeviceTable, read_slices, write_slices
+from telemark.sinks.tables import (SLICE, SLICE_SECONDS, DeviceTable, Extent, append_lines, finish_replacement,
+                                   read_slices, remove, replace_hours)
 
 STAGED_COLUMNS = ["seq", "arrival_ts", "receiver", "value", "batch", "parsed",
                   *S.DEVICE_FIELDS, "device_error", "device_metrics_error", "app_metrics_error",
                   "status", "error", "ack"]
 
-# Written tables are partitioned by the hour holding each batch: a partition
-# per 30-second batch would mean tens of thousands of tiny directories a
-# week.  ``batch`` stays an ordinary column, and batch ranges are replaced
-# exactly by :func:`replace_batches`.
-SLICE = "hour"
-SLICE_SECONDS = 3600
-
 ARCHIVE = ["seq", "arrival_ts", "receiver", "doc"]
 STATUS = ["seq", "status", "error", "device_error", "device_metrics_error", "app_metrics_error", "ack"]
 REJECTS = ["seq", "arrival_ts", "value", "error"]
-ALERTS = ["batch", "feature", "total", "message"]
+
+
+def table_schema(table: str, spec: S.ReportSpec = S.DEFAULT_SPEC) -> str:
+    """Columns of a written table, so that one without rows can be read too."""
+    if table in ("device_metrics", "app_metrics"):
+        counters = spec.device_counters if table == "device_metrics" else spec.app_counters
+        return ", ".join(["batch bigint, seq bigint, macAddress string", *[f"`{c}` int" for c in counters]])
+    return {
+        "archive": "batch bigint, seq bigint, arrival_ts timestamp, receiver string, doc string",
+        "status": "batch bigint, seq bigint, status int, error string, device_error string, "
+                  "device_metrics_error string, app_metrics_error string, ack string",
+        "rejects": "batch bigint, seq bigint, arrival_ts timestamp, value string, error string",
+        "alerts": "batch bigint, feature string, total bigint, message string",
+    }[table]
 
 
 @dataclass(frozen=True)
@@ -53,10 +63,6 @@ class Targets:
         return self.path("devices")
 
 
-def with_slice(df: DataFrame) -> DataFrame:
-    return df.withColumn(SLICE, (F.col("batch") - F.col("batch") % SLICE_SECONDS).cast("bigint"))
-
-
 def staged_lines(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataFrame:
     """One validated row per line with every column the sinks need.
 
@@ -118,16 +124,20 @@ def alert_rows(facts: DataFrame, feature: str = S.ALERT_FEATURE,
                     B.alert_message(F.lit(feature), F.col("total")).alias("message")))
 
 
-def merge_device_table(spark: SparkSession, targets: Targets, known: DataFrame,
-                       reports: DataFrame, version: int, table: DeviceTable | None = None) -> None:
-    """Write version ``version`` of the device table: the newest earlier
-    version (or the stored table when there is none) merged with ``reports``."""
-    table = table or DeviceTable(spark, targets.devices)
-    previous = table.latest_version(before=version)
-    base = known if previous is None else table.read(previous)
-    merged = D.merge_devices(D.device_state_from_table(base), D.device_state_from_reports(reports),
-                             keep_order=True)
-    table.write(merged, version)
+def merge_device_table(table: DeviceTable, known: DataFrame, reports: DataFrame) -> None:
+    """Merge ``reports`` into the newest device table, or into ``known`` before there is one.
+
+    Merging does not depend on order or repetition, so reports may come late
+    and a merge may run again.
+    """
+    newest = table.read()
+    write_devices(table, known if newest is None else newest, reports)
+
+
+def write_devices(table: DeviceTable, base: DataFrame, reports: DataFrame) -> None:
+    """Write ``base`` merged with ``reports`` as the newest device table."""
+    table.write(D.merge_devices(D.device_state_from_table(base), D.device_state_from_reports(reports),
+                                keep_order=True))
 
 
 def read_devices(spark: SparkSession, targets: Targets) -> DataFrame:
@@ -135,47 +145,55 @@ def read_devices(spark: SparkSession, targets: Targets) -> DataFrame:
     return DeviceTable(spark, targets.devices).read().select(*D.DEVICE_TABLE)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace the hour slices ``df`` holds rows for."""
-    write_slices(with_slice(df), path, [SLICE])
+def line_tables(staged: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict[str, DataFrame]:
+    """The rows that validated lines give each table keyed by line.  Status comes
+    last: a line that has one is in all the others."""
+    return {"archive": archive_rows(staged), "rejects": reject_rows(staged),
+            "device_metrics": device_metric_rows(staged, spec), "app_metrics": app_metric_rows(staged, spec),
+            "status": status_rows(staged)}
 
 
-def replace_batches(spark: SparkSession, rows: DataFrame, path: str, first_batch: int,
-                    last_batch: int) -> None:
-    """Make the batches ``first_batch..last_batch`` of a table hold exactly ``rows``.
+@contextmanager
+def staging(lines: DataFrame, targets: Targets, spec: S.ReportSpec = S.DEFAULT_SPEC) -> Iterator[DataFrame]:
+    """Validated lines, written to a folder of their own for as long as they are needed."""
+    path = targets.path(f"_staged/{uuid.uuid4().hex}")
+    try:
+        staged_lines(lines, spec).write.parquet(path)
+        yield lines.sparkSession.read.parquet(path)
+    finally:
+        remove(lines.sparkSession, path)
 
-    Hours only partly inside the range keep their other batches: those rows
-    are read and staged together with the new ones, then the covered hours
-    are overwritten from the staged copy.  Other hours are not touched.
-    """
-    first_hour = first_batch - first_batch % SLICE_SECONDS
-    last_hour = last_batch - last_batch % SLICE_SECONDS
-    kept = (read_slices(spark, path).where(F.col(SLICE).between(first_hour, last_hour))
-            .where(~F.col("batch").between(first_batch, last_batch)).drop(SLICE))
-    combined = with_slice(kept.unionByName(rows.select(*kept.columns)))
-    staging = path.rstrip("/") + "_replacing"
-    combined.write.mode("overwrite").parquet(staging)
-    write_slices(spark.read.parquet(staging), path, [SLICE])
+
+def refresh_alerts(spark: SparkSession, targets: Targets, hours: list[int], spec: S.ReportSpec = S.DEFAULT_SPEC,
+                   feature: str = S.ALERT_FEATURE, threshold: int = S.ALERT_THRESHOLD) -> None:
+    """Work out the alerts of ``hours`` again from all stored facts of those
+    hours, so that late lines count and alerts no longer due go."""
+    facts = read_slices(spark, targets.path("device_metrics"), table_schema("device_metrics", spec))
+    replace_hours(alert_rows(facts.where(F.col(SLICE).isin(hours)), feature, threshold),
+                  targets.path("alerts"), hours)
 
 
 def backfill(spark: SparkSession, lines: DataFrame, known: DataFrame, targets: Targets,
              spec: S.ReportSpec = S.DEFAULT_SPEC, feature: str = S.ALERT_FEATURE,
-             threshold: int = S.ALERT_THRESHOLD) -> None:
-    """Run the whole ingest once over stored lines; rerunning leaves the same tables."""
-    staged_path = targets.path("_staged")
-    staged_lines(lines, spec).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    write_table(archive_rows(staged), targets.path("archive"))
-    write_table(status_rows(staged), targets.path("status"))
-    write_table(reject_rows(staged), targets.path("rejects"))
-    facts = device_metric_rows(staged, spec)
-    write_table(facts, targets.path("device_metrics"))
-    write_table(app_metric_rows(staged, spec), targets.path("app_metrics"))
-    write_table(alert_rows(facts, feature, threshold), targets.path("alerts"))
-    table = DeviceTable(spark, targets.devices)
-    latest = table.latest_version()
-    merge_device_table(spark, targets, known, device_reports(staged),
-                       0 if latest is None else latest + 1)
+             threshold: int = S.ALERT_THRESHOLD, devices: DeviceTable | None = None,
+             on_written: Callable[[str], None] = lambda table: None) -> None:
+    """Run the whole ingest over stored lines.
+
+    Lines the tables already hold change nothing, so a load may overlap an
+    earlier one, share its hours, follow a stream, or run again after it
+    stopped halfway.  A line keeps the outcome of its first load;
+    :func:`reprocess` corrects it.  ``on_written`` is called with each table's
+    name once it is written.
+    """
+    with staging(lines, targets, spec) as staged:
+        extent = Extent.of(staged)
+        for table, rows in line_tables(staged, spec).items():
+            append_lines(rows, targets.path(table), extent)
+            on_written(table)
+        merge_device_table(devices or DeviceTable(spark, targets.devices), known, device_reports(staged))
+        on_written("devices")
+        refresh_alerts(spark, targets, extent.hours, spec, feature, threshold)
+        on_written("alerts")
 
 
 def lines_in_batches(lines: DataFrame, first_batch: int, last_batch: int,
@@ -191,40 +209,32 @@ def reprocess(spark: SparkSession, lines: DataFrame, known: DataFrame, targets:
               first_batch: int, last_batch: int, seconds: int = S.BATCH_SECONDS,
               spec: S.ReportSpec = S.DEFAULT_SPEC, feature: str = S.ALERT_FEATURE,
               threshold: int = S.ALERT_THRESHOLD) -> DataFrame:
-    """Recompute the status, fact and alert slices of batches
-    ``first_batch..last_batch`` and merge the device table again.
+    """Make batches ``first_batch..last_batch`` of every table what a first load of ``lines`` gives.
 
-    The batch range becomes an ``arrival_ts`` range, which Parquet applies
-    at the scan.  Returns ``table, rows`` for each rewritten table.
+    ``lines`` are all lines, corrected ones in their new form and withdrawn
+    ones left out.  The batch range becomes an ``arrival_ts`` range that
+    Parquet applies at the scan; only the device table, whose rows depend on
+    the whole history, is built again from ``known`` and every line.  Returns
+    ``table, rows`` for the status, fact, alert and device tables.
     """
-    in_range = lines_in_batches(lines, first_batch, last_batch, seconds)
-    staged_path = targets.path("_staged_range")
-    staged_lines(in_range, spec).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    facts = device_metric_rows(staged, spec)
-    for name, rows in (("status", status_rows(staged)), ("device_metrics", facts),
-                       ("app_metrics", app_metric_rows(staged, spec)),
-                       ("alerts", alert_rows(facts, feature, threshold))):
-        replace_batches(spark, rows, targets.path(name), first_batch, last_batch)
-    table = DeviceTable(spark, targets.devices)
-    latest = table.latest_version()
-    all_reports = R.extract_devices(lines, spec)
-    merge_device_table(spark, targets, known, all_reports, 0 if latest is None else latest + 1)
-    counts = [(name, read_slices(spark, targets.path(name)).count())
-              for name in ("status", "device_metrics", "app_metrics", "alerts")]
-    counts.append(("devices", read_devices(spark, targets).count()))
+    hours = list(range(first_batch - first_batch % SLICE_SECONDS, last_batch + 1, SLICE_SECONDS))
+    with staging(lines_in_batches(lines, first_batch, last_batch, seconds), targets, spec) as staged:
+        for table, rows in line_tables(staged, spec).items():
+            path = targets.path(table)
+            finish_replacement(spark, path)
+            kept = (read_slices(spark, path, table_schema(table, spec)).where(F.col(SLICE).isin(hours))
+                    .where(~F.col("batch").between(first_batch, last_batch)).drop(SLICE))
+            replace_hours(kept.unionByName(rows), path, hours)
+    refresh_alerts(spark, targets, hours, spec, feature, threshold)
+    write_devices(DeviceTable(spark, targets.devices), known, R.extract_devices(lines, spec))
+    counts = [(table, read_table(spark, targets, table, spec).count())
+              for table in ("status", "device_metrics", "app_metrics", "alerts", "devices")]
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
-def read_table(spark: SparkSession, targets: Targets, table: str) -> DataFrame:
+def read_table(spark: SparkSession, targets: Targets, table: str,
+               spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataFrame:
     """A written table with the columns its readers expect."""
-    columns = {
-        "archive": ARCHIVE, "status": STATUS, "rejects": REJECTS, "alerts": ALERTS,
-        "device_metrics": ["batch", "seq", "macAddress", *S.DEVICE_COUNTERS],
-        "app_metrics": ["batch", "seq", "macAddress", *S.APP_COUNTERS],
-    }
-    if table in ("archive", "status", "rejects"):
-        columns = {**columns, table: ["batch", *columns[table]]}
     if table == "devices":
         return read_devices(spark, targets)
-    return read_slices(spark, targets.path(table), columns[table])
+    return read_slices(spark, targets.path(table), table_schema(table, spec)).drop(SLICE)

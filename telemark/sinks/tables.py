@@ -1,42 +1,147 @@
-"""Parquet tables written slice by slice.
+"""Parquet tables of report lines, sliced by hour, and the device table.
 
-A fact, status, archive or alert table is partitioned by its slice columns
-(the 30-second batch, and for streams also the micro-batch id).  Writes use
-dynamic partition overwrite: a write replaces exactly the slices present in
-the written rows, so writing a slice again after a failure or a replay
-leaves one copy, and slices not written are untouched.
+Lines arrive late, twice, and again after a failure, so writing is defined
+by content rather than by attempt:
+
+* :func:`append_lines` adds the lines a table does not hold yet.  Repeating a
+  write, whole or after it stopped halfway, changes nothing.
+* :func:`replace_hours` makes chosen hours hold exactly the rows given.
+
+``batch``, the 30-second batch of a line, stays an ordinary column: a folder
+per batch would mean tens of thousands of tiny folders a week.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def write_slices(df: DataFrame, path: str, slice_cols: list[str]) -> None:
-    """Replace the slices of ``path`` that ``df`` holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*slice_cols).parquet(path))
+SLICE = "hour"
+SLICE_SECONDS = 3600
 
 
-def read_slices(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a sliced table back; slice columns come back as ordinary columns."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*columns) if columns else df
+def _fs(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _fs(spark, path)
     return fs.exists(p)
 
 
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder the caller wrote itself earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def folder_values(spark: SparkSession, path: str, column: str) -> set[int]:
+    """Values of an integer partition column, from the folder names alone."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return set()
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    values = [name.removeprefix(column + "=") for name in names if name.startswith(column + "=")]
+    return {int(v) for v in values if v.lstrip("-").isdigit()}
+
+
+def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions ``df`` holds rows for, and no others."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
+def with_slice(df: DataFrame) -> DataFrame:
+    return df.withColumn(SLICE, F.col("batch") - F.pmod(F.col("batch"), F.lit(SLICE_SECONDS)))
+
+
+def read_slices(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a sliced table; one never written, or written without rows, is empty."""
+    schema = f"{schema}, {SLICE} bigint"
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class Extent:
+    """The hours and the range of delivery numbers that some lines span.
+
+    Used as literals, they keep a comparison with stored lines to the folders
+    and Parquet row groups that can hold the same lines.
+    """
+
+    hours: list[int]
+    first_seq: int | None
+    last_seq: int | None
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> Extent:
+        row = with_slice(lines).agg(F.collect_set(SLICE), F.min("seq"), F.max("seq")).first()
+        return cls(sorted(row[0]), row[1], row[2])
+
+
+def stored_numbers(spark: SparkSession, path: str, extent: Extent) -> DataFrame:
+    """Delivery numbers a table holds within ``extent``."""
+    return (read_slices(spark, path, "seq bigint").where(F.col(SLICE).isin(extent.hours))
+            .where(F.col("seq").between(extent.first_seq, extent.last_seq)).select("seq"))
+
+
+def append_lines(rows: DataFrame, path: str, extent: Extent | None = None) -> None:
+    """Add the rows whose ``seq`` the table does not hold yet.
+
+    Copies of a line share their arrival time, so only the hours of ``rows``
+    are compared.  ``extent`` saves working them out from ``rows``.
+    """
+    spark = rows.sparkSession
+    finish_replacement(spark, path)
+    rows = with_slice(rows)
+    if exists(spark, path):
+        extent = extent or Extent.of(rows)
+        # The join leaves rows spread by seq; gather them again so that a task writes few hours.
+        rows = rows.join(stored_numbers(spark, path, extent), "seq", "left_anti").hint("rebalance", SLICE)
+    rows.write.mode("append").partitionBy(SLICE).parquet(path)
+
+
+def _staging(path: str) -> str:
+    return path.rstrip("/") + "_replacing"
+
+
+def _publish(spark: SparkSession, path: str) -> None:
+    staging = _staging(path)
+    if folder_values(spark, staging, SLICE):
+        overwrite_partitions(spark.read.parquet(staging), path, SLICE)
+    marker, fs = _fs(spark, staging + "/_PUBLISHED")
+    fs.create(marker, True).close()
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Publish a replacement that was staged whole but stopped before it was in place."""
+    staging = _staging(path)
+    if exists(spark, staging + "/_SUCCESS") and not exists(spark, staging + "/_PUBLISHED"):
+        _publish(spark, path)
+
+
+def replace_hours(rows: DataFrame, path: str, hours: list[int]) -> None:
+    """Make ``hours`` of a table hold exactly ``rows``, which may come from the table itself.
+
+    The rows are staged whole first, so stopping at any point loses none of
+    them: the next write to the table finishes the replacement.
+    """
+    spark = rows.sparkSession
+    staging = _staging(path)
+    (with_slice(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(SLICE).parquet(staging))
+    emptied = (folder_values(spark, path, SLICE) & set(hours)) - folder_values(spark, staging, SLICE)
+    _publish(spark, path)
+    # An overwrite only reaches hours that have rows; the others get an empty file.
+    nothing = spark.createDataFrame([], rows.schema)
+    for hour in sorted(emptied):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SLICE}={hour}")
+    remove(spark, staging)
 
 
 class DeviceTable:
@@ -44,11 +149,11 @@ class DeviceTable:
 
     Parquet has no MERGE, so every merge writes a full new version
     (``v=<n>``) and readers take the newest one.  A version appears only when
-    its write job commits, and writing version ``n`` again replaces it, so a
-    replayed merge is harmless.  Rows keep their merge order keys, so any
-    version can be merged again.  Versions are found by listing the folder,
-    without a Spark job.  :meth:`expire` removes versions this object wrote
-    that a newer one has replaced.
+    its write commits.  Rows keep their merge order keys, so any version can
+    be merged again, and merging the same reports twice changes nothing.
+    Versions are found by listing the folder, without a Spark job.
+    :meth:`expire` removes versions this object wrote that newer ones have
+    replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -56,43 +161,25 @@ class DeviceTable:
         self.path = path
         self.written: list[int] = []
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[int]:
-        p, fs = self._fs()
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v=") and name[2:].lstrip("-").isdigit():
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        candidates = [v for v in self.versions() if before is None or v < before]
-        return candidates[-1] if candidates else None
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={version}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        write_slices(df.withColumn("v", F.lit(version).cast("bigint")), self.path, ["v"])
+    def latest_version(self) -> int | None:
+        return max(folder_values(self.spark, self.path, "v"), default=None)
+
+    def read(self) -> DataFrame | None:
+        """The newest version, or None before the first."""
+        version = self.latest_version()
+        return None if version is None else self.spark.read.parquet(f"{self.path}/v={version}")
+
+    def write(self, df: DataFrame) -> None:
+        """Write ``df`` as the next version."""
+        latest = self.latest_version()
+        version = 0 if latest is None else latest + 1
+        overwrite_partitions(df.withColumn("v", F.lit(version).cast("bigint")), self.path, "v")
         self.written.append(version)
 
     def expire(self, keep: int = 2) -> None:
         """Delete versions written by this object, except the newest ``keep``
         versions of the table."""
-        newest = self.versions()[-keep:]
-        p, fs = self._fs()
-        jvm = self.spark.sparkContext._jvm
-        for v in list(self.written):
-            if v not in newest:
-                fs.delete(jvm.org.apache.hadoop.fs.Path(p, f"v={v}"), True)
-                self.written.remove(v)
+        newest = sorted(folder_values(self.spark, self.path, "v"))[-keep:]
+        for v in [v for v in self.written if v not in newest]:
+            remove(self.spark, f"{self.path}/v={v}")
+            self.written.remove(v)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark import spec as S
 from telemark.operators import batches as B
 from telemark.operators import reports as R
 from telemark.operators.frames import evaluate_once
-from telemark.sinks.tables import write_slices
+from telemark.sinks.tables import exists, overwrite_partitions
 
 
 def valid_counter_rows(lines: DataFrame, feature: str = S.ALERT_FEATURE,
@@ -60,7 +60,14 @@ class MicroBatchAlerts:
         alert = (total.where(F.col("total") > self.threshold)
                  .select(F.lit(epoch).cast("bigint").alias("batch"), F.lit(self.feature).alias("feature"),
                          "total", B.alert_message(F.lit(self.feature), F.col("total")).alias("message")))
-        write_slices(alert, self.path, ["batch"])
+        overwrite_partitions(alert, self.path, "batch")
+
+
+def read_micro_batch_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Alerts written by :class:`MicroBatchAlerts`; no rows if there were none."""
+    schema = "feature string, total bigint, message string, batch bigint"
+    found = spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+    return found.select("batch", "feature", "total", "message")
 
 
 def start_window_alerts(lines: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes",

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from telemark import spec as S
 from telemark.operators import devices as D
 from telemark.operators import reports as R
+from telemark.plans.ingest import merge_device_table
 from telemark.sinks.tables import DeviceTable
 
 
 class MergeDevices:
     """``foreachBatch`` handler: merge a micro-batch's valid device reports
-    into the device table as version ``epoch``.
+    into the newest device table.
 
     The merge keeps ``(arrival_ts, seq)`` order keys on every row and is
     order-independent, so a late line can still become a device's first
-    report, repeated rows change nothing, and a replayed micro-batch rewrites
-    the same version.
+    report, and repeated rows and replayed micro-batches change nothing.
     """
 
     def __init__(self, known: DataFrame, path: str, spec: S.ReportSpec = S.DEFAULT_SPEC):
@@ -29,14 +29,8 @@ class MergeDevices:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         if self.table is None:
             self.table = DeviceTable(batch.sparkSession, self.path)
-        table = self.table
-        previous = table.latest_version(before=epoch)
-        base = self.known if previous is None else table.read(previous)
-        reports = R.extract_devices(batch, self.spec)
-        merged = D.merge_devices(D.device_state_from_table(base), D.device_state_from_reports(reports),
-                                 keep_order=True)
-        table.write(merged, epoch)
-        table.expire(keep=2)
+        merge_device_table(self.table, self.known, R.extract_devices(batch, self.spec))
+        self.table.expire(keep=2)
 
 
 def start_device_merge(lines: DataFrame, known: DataFrame, path: str, checkpoint: str,
