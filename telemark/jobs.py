@@ -24,7 +24,7 @@ from telemark.plans import ingest as I
 from telemark.plans.ingest import Targets
 from telemark.sinks import jdbc
 from telemark.sinks.formats import write_csv, write_json_lines
-from telemark.sinks.tables import Extent, append_lines
+from telemark.sinks.tables import SLICE, DeviceTable, Extent, append_lines, with_slice
 from telemark.sources.files import read_csv_files
 from telemark.sources.tables import known_devices, read_table, report_lines
 from telemark.workspace import run_folder
@@ -93,12 +93,21 @@ def route_sections(spark, root):
     return R.route_sections(_lines(spark, root))
 
 
+def _write_lines(spark, table, rows):
+    """Write ``rows`` as ``table``, gathered by hour; returns the table."""
+    targets = _targets(spark, table)
+    append_lines(with_slice(rows).hint("rebalance", SLICE), targets.path(table))
+    return I.read_table(spark, targets, table).drop("batch")
+
+
 def record_status(spark, root):
-    return R.record_status(_lines(spark, root))
+    """Write the status table; returns its content."""
+    return _write_lines(spark, "status", R.record_status(_lines(spark, root), extra=("batch",)))
 
 
 def reject_lines(spark, root):
-    return R.reject_lines(_lines(spark, root))
+    """Write the rejects table; returns its content."""
+    return _write_lines(spark, "rejects", R.reject_lines(_lines(spark, root), extra=("batch",)))
 
 
 def flatten_nested_device_metrics(spark, root):
@@ -154,7 +163,11 @@ def classify_devices(spark, root):
 
 
 def upsert_devices(spark, root):
-    return D.upsert_devices(_lines(spark, root), known_devices(spark, root))
+    """Merge the reports into the stored device table; returns the table written."""
+    targets = _targets(spark, "devices")
+    I.merge_device_table(DeviceTable(spark, targets.devices), known_devices(spark, root),
+                         R.extract_devices(_lines(spark, root)))
+    return I.read_devices(spark, targets)
 
 
 def device_snapshots(spark, root):
@@ -207,6 +220,14 @@ def ota_outcomes_by_firmware(spark, root):
     return U.ota_outcomes_by_firmware(_lines(spark, root))
 
 
+def counter_outliers(spark, root):
+    return U.counter_outliers(_lines(spark, root))
+
+
+def firmware_upgrade_impact(spark, root):
+    return U.firmware_upgrade_impact(_lines(spark, root))
+
+
 def device_sessions(spark, root):
     return U.device_sessions(_lines(spark, root))
 
@@ -229,6 +250,10 @@ def approx_heavy_devices(spark, root):
 
 # --- line and key quality -------------------------------------------------------
 
+def receiver_delivery_gaps(spark, root):
+    return Q.delivery_gaps(read_table(spark, root, "report_lines"))
+
+
 def duplicate_deliveries(spark, root):
     return Q.duplicate_deliveries(_lines(spark, root))
 
@@ -263,8 +288,19 @@ def _changes(spark, root):
     return read_table(spark, root, "setting_changes")
 
 
+def _accepted(spark, name, checked, docs):
+    """Write the rejected documents with their reasons; returns the accepted ones."""
+    folder = run_folder(spark, name)
+    checked.write.parquet(folder + "/checked")
+    checked = spark.read.parquet(folder + "/checked")
+    Doc.rejects(checked, docs, "profile_id", "doc").write.parquet(folder + "/rejects")
+    return checked.where(F.col("reason").isNull()).drop("reason")
+
+
 def shred_documents(spark, root):
-    return Doc.shred_documents(_profiles(spark, root), "profile_id", "doc", PROFILE_FIELDS)
+    """Registry documents as typed rows; those that fail the field spec are kept as rejects."""
+    docs = _profiles(spark, root)
+    return _accepted(spark, "shred", Doc.shred(docs, "profile_id", "doc", PROFILE_FIELDS), docs)
 
 
 def select_paths(spark, root):
@@ -409,6 +445,7 @@ def export_csv(spark, root):
 
 
 def patch_documents(spark, root):
-    """Apply profile_edits to device_profiles; returns the accepted documents."""
-    return P.patch_documents(_profiles(spark, root), "profile_id", "doc",
-                             read_table(spark, root, "profile_edits"))
+    """Apply profile_edits to device_profiles; rejected documents are kept with a
+    reason, accepted ones returned."""
+    docs = _profiles(spark, root)
+    return _accepted(spark, "patch", P.patch(docs, "profile_id", "doc", read_table(spark, root, "profile_edits")), docs)

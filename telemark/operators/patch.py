@@ -125,9 +125,3 @@ def patch(docs: DataFrame, id_col: str, text_col: str, edits: DataFrame) -> Data
 def patch_documents(docs: DataFrame, id_col: str, text_col: str, edits: DataFrame) -> DataFrame:
     """Accepted documents after their edits: ``id, doc, edits``."""
     return patch(docs, id_col, text_col, edits).where(F.col("reason").isNull()).drop("reason")
-
-
-def patch_rejects(docs: DataFrame, id_col: str, text_col: str, edits: DataFrame) -> DataFrame:
-    """Rejected documents with their original text and the reason."""
-    rejected = patch(docs, id_col, text_col, edits).where(F.col("reason").isNotNull()).select(id_col, "reason")
-    return rejected.join(docs.select(id_col, text_col), id_col)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark import spec as S
 from telemark.functions import json as J
+from telemark.functions.time import batch_of
 from telemark.operators import reports as R
 from telemark.operators.frames import evaluate_once, one_per_seq
 from telemark.operators.ordered import with_prefix_max
@@ -152,3 +153,19 @@ def mistyped_counter_values(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPE
         F.count("*").alias("present"),
         F.count(F.when(F.col("invalid"), 1)).alias("invalid"),
         F.count(F.when(F.col("converted"), 1)).alias("converted"))
+
+
+def delivery_gaps(lines: DataFrame, threshold: int = S.BATCH_SECONDS) -> DataFrame:
+    """Stretches of more than ``threshold`` seconds in which a receiver delivered nothing.
+
+    Arrivals within one interval of ``threshold`` seconds have no gap between
+    them, so each interval is first reduced to its earliest and latest arrival.
+    What is left to order grows with time, not with the number of lines.
+    """
+    spans = (lines.groupBy("receiver", batch_of(F.col("arrival_ts"), threshold).alias("interval"))
+             .agg(F.min("arrival_ts").alias("gap_end"), F.max("arrival_ts").alias("latest")))
+    before = F.lag("latest").over(Window.partitionBy("receiver").orderBy("interval"))
+    gaps = (spans.withColumn("gap_start", before)
+            .withColumn("gap_us", F.unix_micros("gap_end") - F.unix_micros("gap_start")))
+    return (gaps.where(F.col("gap_us") > threshold * 1_000_000)
+            .select("receiver", "gap_start", "gap_end", "gap_us"))

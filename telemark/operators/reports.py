@@ -345,14 +345,16 @@ STATUS_COLUMNS = ["seq", "status", "error", "device_error", "device_metrics_erro
                   "app_metrics_error", "ack"]
 
 
-def record_status(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataFrame:
+def record_status(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
     """One status row per line: status, first error code, section codes, ack."""
-    return per_line(lines, STATUS_COLUMNS, None, spec)
+    return per_line(lines, [*extra, *STATUS_COLUMNS], None, spec)
 
 
-def reject_lines(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataFrame:
+def reject_lines(lines: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
     """Original text and error code of every line with status 0."""
-    return per_line(lines, ["seq", "arrival_ts", "value", "error"],
+    return per_line(lines, [*extra, "seq", "arrival_ts", "value", "error"],
                     F.col("status") == 0, spec,
                     reads=("status",))
 

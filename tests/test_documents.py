@@ -219,3 +219,10 @@ def test_patch_matches_model(spark, sf001):
         if reason is None:
             assert json.loads(got.doc, parse_float=float) == json.loads(json.dumps(want, default=float)), pid
             assert got.edits == len(edits.get(pid, []))
+
+
+def test_rejected_documents_keep_their_text_and_a_reason(spark):
+    docs = spark.createDataFrame([(1, '{"id": 7}'), (2, '{"id": null}'), (3, "{broken")], "key bigint, doc string")
+    checked = Doc.shred(docs, "key", "doc", [Doc.Field("id", "int", required=True)])
+    assert {r.key: (r.doc, r.reason) for r in Doc.rejects(checked, docs, "key", "doc").collect()} == {
+        2: ('{"id": null}', "required field id missing or mistyped"), 3: ("{broken", "not one JSON object")}

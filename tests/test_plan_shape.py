@@ -10,7 +10,8 @@ from telemark import jobs
 # Jobs that write tables as they run; their plans are checked through the
 # operators they share with the other jobs.
 WRITING = {"backfill_reports", "reprocess_batches", "archive_stream", "archive_bulk", "append_device_metrics",
-           "append_app_metrics", "alert_sink", "jdbc_sink", "export_json", "export_csv"}
+           "append_app_metrics", "alert_sink", "jdbc_sink", "export_json", "export_csv",
+           "record_status", "reject_lines", "upsert_devices", "shred_documents", "patch_documents"}
 
 # Single-partition windows over already aggregated rows: one row per batch or
 # per range of delivery numbers, or the ten rows of a top-ten list.
