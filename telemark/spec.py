@@ -16,7 +16,7 @@ INVALID_JSON = "INVALID_JSON"
 NO_METRICS = "NO_METRICS"
 
 # Constant command name carried in every acknowledgement.
-ACK_COMMAND = "UpdateSmartAudioAnalyticsRes"
+ACK_COMMAND = "report_status"
 
 # Device section: output order of the seven required fields, and their kinds.
 DEVICE_FIELDS = (
