@@ -65,34 +65,35 @@ def best_filling(lengths: list[int], left: dict[int, int], room: int, effort: in
 
     Depth first, longest lengths first.  A branch ends when even a full
     remainder could not beat the incumbent; the search ends when nothing is
-    wasted or after ``effort`` steps, with the incumbent as its answer.
+    wasted or after ``effort`` steps, with the incumbent as its answer.  The
+    branch is kept on a stack of its own, as it is as deep as a filling has
+    pieces.
     """
     best: list[int] = []
     best_waste, steps = room, 0
     smallest = lengths[0] if lengths else room + 1
     used: Counter = Counter()
-
-    def extend(chosen: list[int], space: int, below: int) -> None:
-        nonlocal best, best_waste, steps
+    chosen: list[int] = []
+    # Per piece of the branch: the room after it, the next length to try there, and the longest one tried.
+    branch = [(room, bisect_right(lengths, room) - 1, 0)]
+    while branch:
+        space, k, widest = branch.pop()
+        while k >= 0 and used[lengths[k]] >= left[lengths[k]]:
+            k -= 1
+        # Dominated: a longer length fits here and leaves no room for more either way.
+        if k < 0 or not best_waste or steps >= effort or (widest and space - lengths[k] < smallest):
+            if chosen:
+                used[chosen.pop()] -= 1
+            continue
+        length = lengths[k]
+        steps += 1
+        branch.append((space, k - 1, length))
+        used[length] += 1
+        chosen.append(length)
+        space -= length
         if space < best_waste:
             best, best_waste = chosen[:], space
-        k = bisect_right(lengths, min(space, below)) - 1
-        widest = 0
-        while k >= 0 and best_waste and steps < effort:
-            length = lengths[k]
-            k -= 1
-            if used[length] >= left[length]:
-                continue
-            steps += 1
-            # Dominated: a longer length fits here and leaves no room for more either way.
-            if widest and space - length < smallest:
-                break
-            widest = length
-            used[length] += 1
-            extend([*chosen, length], space - length, length)
-            used[length] -= 1
-
-    extend([], room, room)
+        branch.append((space, bisect_right(lengths, min(space, length)) - 1, 0))
     return best
 
 
