@@ -60,14 +60,15 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, sep
     return texts.mapInArrow(cut, PIECES + (", ids binary" if with_ids else ""))
 
 
-def best_filling(lengths: list[int], left: dict[int, int], room: int, effort: int = 3000) -> list[int]:
+def best_filling(lengths: list[int], left: dict[int, int], room: int, sparing: bool = False, effort: int = 3000) -> list[int]:
     """The fullest multiset of ``lengths`` (ascending) that fits in ``room``.
 
     Depth first, longest lengths first.  A branch ends when even a full
     remainder could not beat the incumbent; the search ends when nothing is
-    wasted or after ``effort`` steps, with the incumbent as its answer.  The
-    branch is kept on a stack of its own, as it is as deep as a filling has
-    pieces.
+    wasted or after ``effort`` steps, with the incumbent as its answer.
+    ``sparing`` keeps short lengths for later: once a dominated length is met,
+    none below it is tried in its place.  The branch is kept on a stack of its
+    own, as it is as deep as a filling has pieces.
     """
     best: list[int] = []
     best_waste, steps = room, 0
@@ -81,7 +82,11 @@ def best_filling(lengths: list[int], left: dict[int, int], room: int, effort: in
         while k >= 0 and used[lengths[k]] >= left[lengths[k]]:
             k -= 1
         # Dominated: a longer length fits here and leaves no room for more either way.
-        if k < 0 or not best_waste or steps >= effort or (widest and space - lengths[k] < smallest):
+        if widest and k >= 0 and space - lengths[k] < smallest:
+            k = -1 if sparing else bisect_right(lengths, space - smallest) - 1
+            while k >= 0 and used[lengths[k]] >= left[lengths[k]]:
+                k -= 1
+        if k < 0 or not best_waste or steps >= effort:
             if chosen:
                 used[chosen.pop()] -= 1
             continue
@@ -102,8 +107,15 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int,
 
     Each row is ``length, first_rank, last_rank, sequence, per_sequence,
     offset, pattern``: pieces of that length whose rank lies in the range fill
-    ``per_sequence`` places of each sequence from ``sequence`` on.
+    ``per_sequence`` places of each sequence from ``sequence`` on.  Full
+    sequences early on can leave long pieces without short ones to go with
+    them, so fillings are also searched sparingly and the shorter plan is kept.
     """
+    return min((_fill(histogram, capacity, sparing) for sparing in (False, True)), key=lambda found: found[0])[1]
+
+
+def _fill(histogram: dict[int, int], capacity: int, sparing: bool) -> tuple[int, list[tuple[int, int, int, int, int, int, int]]]:
+    """The number of sequences and the slots of one plan."""
     left = dict(histogram)
     lengths = sorted(left)
     taken: Counter = Counter()
@@ -111,7 +123,7 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int,
     while lengths:
         longest = lengths[-1]
         left[longest] -= 1
-        filling = Counter([longest, *best_filling(lengths, left, capacity - longest)])
+        filling = Counter([longest, *best_filling(lengths, left, capacity - longest, sparing)])
         left[longest] += 1
         times = min(left[length] // n for length, n in filling.items())
         offset = 0
@@ -123,7 +135,7 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int,
         lengths = [length for length in lengths if left[length]]
         sequence += times
         pattern += 1
-    return slots
+    return sequence, slots
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
