@@ -51,13 +51,15 @@ class Encoder:
 
     Every distinct word is encoded once and remembered, up to a fixed number of
     words.  Words of letters go straight to the merge model; punctuation after
-    them is a unit of its own.
+    them is a unit of its own.  Texts that hold one of the vocabulary's added
+    tokens, such as ``<|endoftext|>``, are encoded whole.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
+        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join([_SPACE_RUN.pattern, *added]))
         self._numbers = _Numbers()
         self._ids: list[bytes] = []
         self._tails: dict[str, bytes] = {}
@@ -100,7 +102,7 @@ class Encoder:
         try:
             # A line feed before the text, one id, spares its first word an entry of its own.
             numbered = [[*map(self._numbers.__getitem__, f" \n{text}".replace("\n", " \n").split(" ")[2:])]
-                        if text and not _SPACE_RUN.search(text) else None for text in texts]
+                        if text and not self._whole.search(text) else None for text in texts]
             self._learn()
             return [b"".join(map(self._ids.__getitem__, words))[4:] if words else self._plain(text) for text, words in zip(texts, numbered)]
         finally:
