@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemark.llm import html_text, merkle, mixing, packing, passages, repeats, simhash, token_files, toxicity, vectors
+from telemark.llm import (divergence, html_text, merkle, mixing, packing, passages, repeats, simhash, token_files,
+                          toxicity, vectors, windows)
 from telemark.llm.tokens import vocabulary_path
 from telemark.sources.tables import read_table
 from telemark.workspace import run_folder
@@ -78,3 +79,13 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Fuzzy passages of 50 words or more that documents share with earlier ones."""
     return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in the words they use, and by which words."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def pack_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of the corpus in windows of 1024 tokens, packed in one pass."""
+    return windows.pack_documents(read_table(spark, folder, "documents"), vocabulary_path())
