@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import gc
 import os
 import re
+from collections.abc import Callable
 from string import punctuation
 from struct import pack
 
@@ -15,7 +15,9 @@ VOCABULARY = "byte_bpe_50k.json"
 # Byte-level BPE never merges across a single space or line feed between two
 # words, so a text can be cut there and every word looked up by itself.
 _SPACE_RUN = re.compile(r"\s[ \n]|\A\s|\s\Z")
-_KNOWN_PIECES = 250_000
+_PLAIN_SPACE_RUNS = ("  ", " \n", "\n ", "\n\n")
+_OTHER_SPACE = re.compile(r"[^\S \n]")
+_KNOWN_WORDS = 200_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -33,81 +35,77 @@ def _byte_letters() -> dict[int, str]:
 _LETTERS = _byte_letters()
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for, and queues new ones."""
+class _Words(dict):
+    """Words with their ids, learned when first asked for.
 
-    def __init__(self):
+    Words are kept in two generations.  Once the new one is full it becomes the
+    old one, and only words met again move on, so frequent words stay known
+    and rare ones are forgotten.
+    """
+
+    def __init__(self, learn: Callable[[str], bytes]):
         super().__init__()
-        self.new: list[str] = []
+        self._learn = learn
+        self._old: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._old.get(word)
+        if ids is None:
+            ids = self._learn(word)
+        self[word] = ids
+        return ids
 
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        self.new.append(word)
-        return number
+    def age(self) -> None:
+        """Start a new generation if this one is full."""
+        if len(self) > _KNOWN_WORDS:
+            self._old = dict(self)
+            self.clear()
 
 
 class Encoder:
     """Texts to token ids as little-endian unsigned 32-bit bytes.
 
-    Every distinct word is encoded once and remembered, up to a fixed number of
-    words.  Words of letters go straight to the merge model; punctuation after
-    them is a unit of its own.  Texts that hold one of the vocabulary's added
-    tokens, such as ``<|endoftext|>``, are encoded whole.
+    Words are encoded once and remembered while they keep coming, see
+    :class:`_Words`.  Words of letters go straight to the merge model;
+    punctuation after them is a unit of its own.  Texts that hold one of the
+    vocabulary's added tokens, such as ``<|endoftext|>``, are encoded whole.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._model = self._tokenizer.model
-        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([_SPACE_RUN.pattern, *added]))
-        self._numbers = _Numbers()
-        self._ids: list[bytes] = []
-        self._tails: dict[str, bytes] = {}
+        self._tokenize = self._tokenizer.model.tokenize
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._words = _Words(self._word)
+        self._tails = _Words(self._plain)
 
     def _plain(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
-    def _learn(self) -> None:
-        """Find the ids of new words.
-
-        A word stands for itself after a space, or as it is if it starts with a
-        line feed.  One with punctuation after it waits for the word without.
-        """
-        waiting = []
-        for word in self._numbers.new:  # grows while words without their punctuation join it
-            if word.isalpha():
-                spelled = _LETTERS[32] + (word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS))
-                ids = [token.id for token in self._model.tokenize(spelled)]
-                self._ids.append(pack(f"<{len(ids)}I", *ids))
-                continue
-            stem = word.rstrip(punctuation)
-            if stem == word or not stem[-1:].isalnum():
-                self._ids.append(self._plain(word if word[0] == "\n" else " " + word))
-                continue
-            tail = word[len(stem):]
-            if tail not in self._tails:
-                self._tails[tail] = self._plain(tail)
-            waiting.append((len(self._ids), self._numbers[stem], self._tails[tail]))
-            self._ids.append(b"")
-        for number, stem, tail in waiting:
-            self._ids[number] = self._ids[stem] + tail
-        self._numbers.new.clear()
+    def _word(self, word: str) -> bytes:
+        """Ids of a word after a space, or as it is if it starts with a line feed."""
+        if word.isalpha():
+            spelled = _LETTERS[32] + (word if word.isascii() else word.encode().decode("latin-1").translate(_LETTERS))
+            ids = [token.id for token in self._tokenize(spelled)]
+            return pack(f"<{len(ids)}I", *ids)
+        stem = word.rstrip(punctuation)
+        if stem == word or not stem[-1:].isalnum():
+            return self._plain(word if word[0] == "\n" else " " + word)
+        return self._words[stem] + self._tails[word[len(stem):]]
+
+    def _must_stay_whole(self, text: str) -> bool:
+        """Whether words can't be looked up one by one: the text has runs of white
+        space, white space at an end, or an added token."""
+        return (any(run in text for run in _PLAIN_SPACE_RUNS) or text[0] in " \n" or text[-1] in " \n"
+                or any(token in text for token in self._added)
+                or bool(_OTHER_SPACE.search(text) and _SPACE_RUN.search(text)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._ids) > _KNOWN_PIECES:
-            self._numbers.clear(), self._ids.clear(), self._tails.clear()
-        collecting = gc.isenabled()
-        gc.disable()  # long lists without cycles, which it would scan again and again
-        try:
-            # A line feed before the text, one id, spares its first word an entry of its own.
-            numbered = [[*map(self._numbers.__getitem__, f" \n{text}".replace("\n", " \n").split(" ")[2:])]
-                        if text and not self._whole.search(text) else None for text in texts]
-            self._learn()
-            return [b"".join(map(self._ids.__getitem__, words))[4:] if words else self._plain(text) for text, words in zip(texts, numbered)]
-        finally:
-            if collecting:
-                gc.enable()
+        self._words.age(), self._tails.age()
+        known = self._words.__getitem__
+        # A line feed before the text, one id, spares its first word an entry of its own.
+        return [self._plain(text) if not text or self._must_stay_whole(text) else
+                b"".join(map(known, f"\n{text}".replace("\n", " \n")[1:].split(" ")))[4:] for text in texts]
 
 
 _encoders: dict[str, Encoder] = {}
