@@ -22,7 +22,7 @@ from telemark.operators import usage as U
 from telemark.plans import bulk
 from telemark.plans import ingest as I
 from telemark.plans.ingest import Targets
-from telemark.sinks import jdbc
+from telemark.sinks import documents, jdbc
 from telemark.sinks.formats import write_csv, write_json_lines
 from telemark.sinks.tables import SLICE, DeviceTable, Extent, append_lines, with_slice
 from telemark.sources.files import read_csv_files
@@ -352,17 +352,12 @@ def backfill_reports(spark, root):
     return I.read_table(spark, targets, "status").select("seq", "status", "error")
 
 
-# Batches rewritten by the repair run: the whole of 2026-03-04 (UTC).
-REPROCESS_FIRST_BATCH = 1772582400
-REPROCESS_LAST_BATCH = 1772668770
-
-
-def reprocess_batches(spark, root):
-    """Backfill, then recompute the slices of one day; returns table sizes."""
+def reprocess_batches(spark, root, first_batch=1772582400, last_batch=1772668770):
+    """Backfill, then recompute a range of batches, by default 2026-03-04 (UTC); returns table sizes."""
     targets = _targets(spark, "reprocess")
     lines, known = _raw_lines(spark, root), known_devices(spark, root)
     I.backfill(spark, lines, known, targets)
-    return I.reprocess(spark, lines, known, targets, REPROCESS_FIRST_BATCH, REPROCESS_LAST_BATCH)
+    return I.reprocess(spark, lines, known, targets, first_batch, last_batch)
 
 
 def _staged(spark, root, targets):
@@ -385,18 +380,16 @@ def archive_bulk(spark, root):
 
 
 def append_device_metrics(spark, root):
-    """Write the device-counter fact table per batch; returns its content."""
+    """Write the device-counter fact table; returns its content."""
     targets = _targets(spark, "device_metrics")
-    staged = _staged(spark, root, targets)
-    append_lines(I.device_metric_rows(staged), targets.path("device_metrics"))
+    I.write_batches(_staged(spark, root, targets), targets, "device_metrics")
     return I.read_table(spark, targets, "device_metrics")
 
 
 def append_app_metrics(spark, root):
-    """Write the app-counter fact table per batch; returns its content."""
+    """Write the app-counter fact table; returns its content."""
     targets = _targets(spark, "app_metrics")
-    staged = _staged(spark, root, targets)
-    append_lines(I.app_metric_rows(staged), targets.path("app_metrics"))
+    I.write_batches(_staged(spark, root, targets), targets, "app_metrics")
     return I.read_table(spark, targets, "app_metrics")
 
 
@@ -424,6 +417,32 @@ def jdbc_sink(spark, root):
     return jdbc.read_table(spark, JDBC_URL, JDBC_TABLE).select(*cols)
 
 
+def relational_ingest(spark, root, url=JDBC_URL):
+    """Deliver the merged devices and both counter sections to three database
+    tables; returns them read back, a row per report with any counters."""
+    lines, known = _raw_lines(spark, root), known_devices(spark, root)
+    with I.staging(lines, _targets(spark, "relational")) as staged:
+        devices = D.merge_devices(D.device_state_from_table(known), D.device_state_from_reports(I.device_reports(staged)))
+        jdbc.deliver(devices, url, "telemetry_devices", key_types=JDBC_TEXT_TYPES)
+        jdbc.deliver(I.device_metric_rows(staged), url, "device_counters", "seq", {"macAddress": "VARCHAR(4000)"})
+        jdbc.deliver(I.app_metric_rows(staged), url, "app_counters", "seq", {"macAddress": "VARCHAR(4000)"})
+    connections = spark.sparkContext.defaultParallelism
+    facts, apps = (jdbc.read_ranges(spark, url, table, "seq", connections).drop("batch") for table in ("device_counters", "app_counters"))
+    # Databases may ignore spaces at the end of a text; Spark compares addresses exactly.
+    named = jdbc.read_table(spark, url, "telemetry_devices").select("macAddress", "productId", "productName", "FirmwareVersion", "AppVersion")
+    reports = facts.join(apps, ["seq", "macAddress"], "full_outer").join(named, "macAddress", "left")
+    return reports.select("seq", *named.columns, *S.DEVICE_COUNTERS, *S.APP_COUNTERS)
+
+
+def archive_documents(spark, root, form=documents.JSON_LINES):
+    """Archive every parseable report as a nested document, by default in gzipped
+    JSON lines; returns the archive read back."""
+    targets = _targets(spark, "documents")
+    staged = _staged(spark, root, targets)
+    documents.archive_documents(I.archive_rows(staged), targets.path("documents"), form, staged)
+    return documents.read_documents(spark, targets.path("documents"), form).drop("batch")
+
+
 # --- file formats ---------------------------------------------------------------
 
 def export_json(spark, root):

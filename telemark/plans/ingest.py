@@ -24,7 +24,7 @@ from telemark.operators import devices as D
 from telemark.operators import reports as R
 from telemark.operators.frames import one_per_seq
 from telemark.sinks.tables import (SLICE, SLICE_SECONDS, DeviceTable, Extent, append_lines, finish_replacement,
-                                   read_slices, remove, replace_hours)
+                                   read_slices, remove, replace_batches, replace_hours)
 
 STAGED_COLUMNS = ["seq", "arrival_ts", "receiver", "value", "batch", "parsed",
                   *S.DEVICE_FIELDS, "device_error", "device_metrics_error", "app_metrics_error",
@@ -153,6 +153,15 @@ def line_tables(staged: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> dict[
             "status": status_rows(staged)}
 
 
+def write_batches(staged: DataFrame, targets: Targets, table: str, spec: S.ReportSpec = S.DEFAULT_SPEC) -> None:
+    """Make ``table`` hold exactly what validated lines give it, in every batch they belong to.
+
+    A batch written again replaces its rows, so corrected lines take effect;
+    ``staged`` must hold all lines of its batches.
+    """
+    replace_batches(line_tables(staged, spec)[table], staged, targets.path(table), table_schema(table, spec))
+
+
 @contextmanager
 def staging(lines: DataFrame, targets: Targets, spec: S.ReportSpec = S.DEFAULT_SPEC) -> Iterator[DataFrame]:
     """Validated lines, written to a folder of their own for as long as they are needed."""

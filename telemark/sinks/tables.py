@@ -5,7 +5,8 @@ by content rather than by attempt:
 
 * :func:`append_lines` adds the lines a table does not hold yet.  Repeating a
   write, whole or after it stopped halfway, changes nothing.
-* :func:`replace_hours` makes chosen hours hold exactly the rows given.
+* :func:`replace_hours` makes chosen hours hold exactly the rows given, and
+  :func:`replace_batches` chosen batches.
 
 ``batch``, the 30-second batch of a line, stays an ordinary column: a folder
 per batch would mean tens of thousands of tiny folders a week.
@@ -13,15 +14,28 @@ per batch would mean tens of thousands of tiny folders a week.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE = "hour"
 SLICE_SECONDS = 3600
 
 
+@dataclass(frozen=True)
+class FileFormat:
+    """A file format that Spark writes and reads, with its options."""
+
+    name: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
+
+
+PARQUET = FileFormat()
+
+
 def _fs(spark: SparkSession, path: str):
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,22 +62,22 @@ def folder_values(spark: SparkSession, path: str, column: str) -> set[int]:
     return {int(v) for v in values if v.lstrip("-").isdigit()}
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, column: str, form: FileFormat = PARQUET) -> None:
     """Replace the partitions ``df`` holds rows for, and no others."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+     .partitionBy(column).format(form.name).options(**form.options).save(path))
 
 
 def with_slice(df: DataFrame) -> DataFrame:
     return df.withColumn(SLICE, F.col("batch") - F.pmod(F.col("batch"), F.lit(SLICE_SECONDS)))
 
 
-def read_slices(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_slices(spark: SparkSession, path: str, schema: str, form: FileFormat = PARQUET) -> DataFrame:
     """Read a sliced table; one never written, or written without rows, is empty."""
     schema = f"{schema}, {SLICE} bigint"
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).format(form.name).options(**form.options).load(path)
 
 
 @dataclass(frozen=True)
@@ -110,40 +124,80 @@ def _staging(path: str) -> str:
     return path.rstrip("/") + "_replacing"
 
 
-def _publish(spark: SparkSession, path: str) -> None:
-    staging = _staging(path)
-    if folder_values(spark, staging, SLICE):
-        overwrite_partitions(spark.read.parquet(staging), path, SLICE)
+def _staged_replacement(spark: SparkSession, path: str) -> dict | None:
+    """What a replacement staged whole will do: its partition column, the values it replaces and its schema."""
+    marker, fs = _fs(spark, _staging(path) + "/_STAGED")
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    except ValueError:
+        return None  # stopped while the marker was written
+    finally:
+        stream.close()
+
+
+def _publish(spark: SparkSession, path: str, form: FileFormat) -> None:
+    """Put a staged replacement in place.  Doing so again, wherever it stopped, gives the same table."""
+    staging, plan = _staging(path), _staged_replacement(spark, path)
+    column, schema = plan["column"], StructType.fromJson(plan["schema"])
+    filled = folder_values(spark, staging, column)
+    if filled:
+        overwrite_partitions(spark.read.schema(schema).parquet(staging), path, column, form)
+    # An overwrite only reaches partitions that have rows; the others get an empty file.
+    nothing = spark.createDataFrame([], schema).drop(column)
+    for value in sorted(folder_values(spark, path, column) & set(plan["values"]) - filled):
+        (nothing.write.mode("overwrite").format(form.name).options(**form.options)
+         .save(f"{path.rstrip('/')}/{column}={value}"))
     marker, fs = _fs(spark, staging + "/_PUBLISHED")
     fs.create(marker, True).close()
 
 
-def finish_replacement(spark: SparkSession, path: str) -> None:
+def finish_replacement(spark: SparkSession, path: str, form: FileFormat = PARQUET) -> None:
     """Publish a replacement that was staged whole but stopped before it was in place."""
-    staging = _staging(path)
-    if exists(spark, staging + "/_SUCCESS") and not exists(spark, staging + "/_PUBLISHED"):
-        _publish(spark, path)
+    if _staged_replacement(spark, path) and not exists(spark, _staging(path) + "/_PUBLISHED"):
+        _publish(spark, path, form)
 
 
-def replace_hours(rows: DataFrame, path: str, hours: list[int]) -> None:
-    """Make ``hours`` of a table hold exactly ``rows``, which may come from the table itself.
+def replace_partitions(rows: DataFrame, path: str, column: str, values: list[int], form: FileFormat = PARQUET) -> None:
+    """Make the partitions ``values`` of ``column`` hold exactly ``rows``, which may come from the table itself.
 
     The rows are staged whole first, so stopping at any point loses none of
     them: the next write to the table finishes the replacement.
     """
-    spark = rows.sparkSession
-    staging = _staging(path)
-    (with_slice(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(SLICE).parquet(staging))
-    emptied = (folder_values(spark, path, SLICE) & set(hours)) - folder_values(spark, staging, SLICE)
-    _publish(spark, path)
-    # An overwrite only reaches hours that have rows; the others get an empty file.
-    nothing = spark.createDataFrame([], rows.schema)
-    for hour in sorted(emptied):
-        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{SLICE}={hour}")
+    spark, staging = rows.sparkSession, _staging(path)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(staging))
+    plan = {"column": column, "values": values, "schema": rows.schema.jsonValue()}
+    marker, fs = _fs(spark, staging + "/_STAGED")
+    stream = fs.create(marker, True)
+    stream.write(bytearray(json.dumps(plan).encode()))
+    stream.close()
+    _publish(spark, path, form)
     remove(spark, staging)
 
 
+def replace_hours(rows: DataFrame, path: str, hours: list[int], form: FileFormat = PARQUET) -> None:
+    """Make ``hours`` of a table hold exactly ``rows``; see :func:`replace_partitions`."""
+    replace_partitions(with_slice(rows), path, SLICE, hours, form)
+
+
+def replace_batches(rows: DataFrame, batches: DataFrame, path: str, schema: str, form: FileFormat = PARQUET) -> None:
+    """Make ``batches`` (batch) of a table hold exactly ``rows``.
+
+    Only the hours of these batches are written.  ``schema`` names the table's
+    columns.
+    """
+    spark = rows.sparkSession
+    finish_replacement(spark, path, form)
+    batches = batches.select("batch").distinct()
+    hours = sorted(row[SLICE] for row in with_slice(batches).select(SLICE).distinct().collect())
+    stored = read_slices(spark, path, schema, form).where(F.col(SLICE).isin(hours)).drop(SLICE)
+    # The join leaves rows spread by batch; gather them again so that a task writes few hours.
+    kept = stored.join(batches, "batch", "left_anti")
+    replace_partitions(with_slice(kept.unionByName(rows)).hint("rebalance", SLICE), path, SLICE, hours, form)
+
+
 class DeviceTable:
     """The device table as a series of complete versions.
 
