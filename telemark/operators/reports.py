@@ -95,6 +95,28 @@ class DocValues:
         values._layered = True
         return values
 
+    def _with_objects(self, df: DataFrame) -> tuple[DataFrame, dict[tuple[str, ...], Column]]:
+        """Add a struct column for each object on the way to a needed value.
+
+        It holds the members needed, as VARIANT, and is NULL where the document
+        has no object.  Objects within objects are read from their parent's struct.
+        """
+        members: dict[tuple[str, ...], set[str]] = {keys: set() for keys in self.objects}
+        for keys in [*self.paths, *self.objects]:
+            for depth in range(1, len(keys)):
+                members.setdefault(keys[:depth], set()).add(keys[depth])
+        structs: dict[tuple[str, ...], Column] = {}
+        for depth in sorted({len(keys) for keys in members}):
+            level = {keys: f"_s{len(structs) + i}" for i, keys in enumerate(k for k in members if len(k) == depth)}
+            columns = []
+            for keys, name in level.items():
+                fields = ", ".join(f"`{member}`: variant" for member in sorted(members[keys]))
+                source, path = (F.col("doc"), J.key_path(*keys)) if depth == 1 else (structs[keys[:-1]].getField(keys[-1]), "$")
+                columns.append(F.try_variant_get(source, path, f"struct<{fields}>").alias(name))
+            df = df.select("*", *columns)
+            structs |= {keys: F.col(name) for keys, name in level.items()}
+        return df, structs
+
     def project(self, df: DataFrame, keep: list[str], build) -> DataFrame:
         """Run ``build(self)`` over ``df`` (which holds ``doc``); returns
         ``keep`` plus the built columns.
@@ -104,10 +126,10 @@ class DocValues:
         layer is its own projection, so no expression is evaluated twice.
         """
         values, checks = build(self)
+        df, structs = self._with_objects(df)
         internal = list(self.paths.values())
-        subs = [J.get(F.col("doc"), *k).alias(n) for k, n in self.paths.items()]
-        objects = [F.try_variant_get(F.col("doc"), J.key_path(*k), "struct<>").isNotNull().alias(n)
-                   for k, n in self.objects.items()]
+        subs = [(structs[k[:-1]].getField(k[-1]) if len(k) > 1 else J.get(F.col("doc"), *k)).alias(n) for k, n in self.paths.items()]
+        objects = [structs[k].isNotNull().alias(n) for k, n in self.objects.items()]
         types = [J.type_name(F.col(n)).alias(n + "_t") for n in internal]
         step1 = df.select(*keep, *subs, *objects)
         internal += list(self.objects.values())
