@@ -14,7 +14,7 @@ from telemark import spec as S
 from telemark.functions import json as J
 from telemark.operators.frames import evaluate_once, materialize
 from telemark.plans.ingest import Targets, table_schema
-from telemark.sinks.tables import SLICE, DeviceTable, finish_replacement, read_slices, replace_partitions
+from telemark.sinks.tables import SLICE, DeviceTable, finish_replacement, folder_values, read_slices, replace_partitions
 
 # A MAC address anywhere in a text, also where two overlap.
 _ADDRESS = "(?=((?:[0-9A-Fa-f]{2}:){5}[0-9A-Fa-f]{2}))"
@@ -60,16 +60,21 @@ def _erase_lines(spark: SparkSession, targets: Targets, table: str, requests: Da
 def _erase_devices(spark: SparkSession, targets: Targets, requests: DataFrame) -> tuple[int, int]:
     """Devices erased from the device table, and devices left.  Its earlier versions lose them too."""
     table = DeviceTable(spark, targets.devices)
-    finish_replacement(spark, targets.devices)
-    newest = table.latest_version()
-    if newest is None:
+    for path in (table.path, table.changes):
+        finish_replacement(spark, path)
+    if table.latest_version() is None:
         return 0, 0
-    versions = spark.read.parquet(targets.devices).withColumn("address", normal_address(F.col("macAddress")))
-    found = {row["v"]: row["count"] for row in versions.join(requests, "address", "left_semi").groupBy("v").count().collect()}
-    if found:
-        kept = versions.where(F.col("v").isin(list(found))).join(requests, "address", "left_anti").drop("address")
-        replace_partitions(kept, targets.devices, "v", sorted(found))
-    return found.get(newest, 0), table.read().count()
+    before = table.read().count()
+    for path in (table.path, table.changes):
+        if not folder_values(spark, path, "v"):
+            continue
+        rows = spark.read.parquet(path).withColumn("address", normal_address(F.col("macAddress")))
+        found = [row["v"] for row in rows.join(requests, "address", "left_semi").select("v").distinct().collect()]
+        if found:
+            kept = rows.where(F.col("v").isin(found)).join(requests, "address", "left_anti").drop("address")
+            replace_partitions(kept, path, "v", found)
+    left = table.read().count()
+    return before - left, left
 
 
 def erase_devices(spark: SparkSession, targets: Targets, requests: DataFrame, spec: S.ReportSpec = S.DEFAULT_SPEC) -> DataFrame:

@@ -125,13 +125,15 @@ def alert_rows(facts: DataFrame, feature: str = S.ALERT_FEATURE,
 
 
 def merge_device_table(table: DeviceTable, known: DataFrame, reports: DataFrame) -> None:
-    """Merge ``reports`` into the newest device table, or into ``known`` before there is one.
+    """Merge ``reports`` into the device table, or into ``known`` before there is one.
 
     Merging does not depend on order or repetition, so reports may come late
     and a merge may run again.
     """
-    newest = table.read()
-    write_devices(table, known if newest is None else newest, reports)
+    if table.latest_version() is None:
+        write_devices(table, known, reports)
+    else:
+        table.add(D.device_state_from_reports(reports))
 
 
 def write_devices(table: DeviceTable, base: DataFrame, reports: DataFrame) -> None:

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from telemark.operators import devices as D
+
 SLICE = "hour"
 SLICE_SECONDS = 3600
 
@@ -199,29 +201,37 @@ def replace_batches(rows: DataFrame, batches: DataFrame, path: str, schema: str,
 
 
 class DeviceTable:
-    """The device table as a series of complete versions.
-
-    Parquet has no MERGE, so every merge writes a full new version
-    (``v=<n>``) and readers take the newest one.  A version appears only when
-    its write commits.  Rows keep their merge order keys, so any version can
-    be merged again, and merging the same reports twice changes nothing.
-    Versions are found by listing the folder, without a Spark job.
-    :meth:`expire` removes versions this object wrote that newer ones have
-    replaced.
+    """The device table: whole versions, and the changes merged since the newest one.
+
+    Merging devices does not depend on order or repetition, so a merge need not
+    rewrite the table: :meth:`add` stores what some reports say of their devices,
+    and readers merge it with the newest version (``v=<n>``).  A merge costs as
+    much as its own reports, however large the table is.  Once changes have
+    gathered in many files, the next merge folds them into a new version.
+    Rows keep their merge order keys, so any version can be merged again, and
+    merging the same reports twice changes nothing.  :meth:`expire` removes
+    versions this object wrote that newer ones have replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fold_after: int = 100):
         self.spark = spark
         self.path = path
+        self.changes = path.rstrip("/") + "_changes"
+        self.fold_after = fold_after
         self.written: list[int] = []
 
     def latest_version(self) -> int | None:
         return max(folder_values(self.spark, self.path, "v"), default=None)
 
     def read(self) -> DataFrame | None:
-        """The newest version, or None before the first."""
+        """The table with all changes merged, or None before the first version."""
         version = self.latest_version()
-        return None if version is None else self.spark.read.parquet(f"{self.path}/v={version}")
+        if version is None:
+            return None
+        whole = D.device_state_from_table(self.spark.read.parquet(f"{self.path}/v={version}"))
+        if version not in folder_values(self.spark, self.changes, "v"):
+            return whole
+        return D.merge_devices(whole, self.spark.read.schema(whole.schema).parquet(f"{self.changes}/v={version}"), keep_order=True)
 
     def write(self, df: DataFrame) -> None:
         """Write ``df`` as the next version."""
@@ -230,10 +240,19 @@ class DeviceTable:
         overwrite_partitions(df.withColumn("v", F.lit(version).cast("bigint")), self.path, "v")
         self.written.append(version)
 
+    def add(self, changes: DataFrame) -> None:
+        """Merge ``changes``, a row per device, into the table."""
+        version = self.latest_version()
+        (changes.withColumn("v", F.lit(version).cast("bigint")).write.mode("append").partitionBy("v").parquet(self.changes))
+        folder, fs = _fs(self.spark, f"{self.changes}/v={version}")
+        if fs.exists(folder) and len(fs.listStatus(folder)) > self.fold_after:
+            self.write(self.read())
+
     def expire(self, keep: int = 2) -> None:
-        """Delete versions written by this object, except the newest ``keep``
-        versions of the table."""
+        """Delete versions written by this object, with their changes, except the
+        newest ``keep`` versions of the table."""
         newest = sorted(folder_values(self.spark, self.path, "v"))[-keep:]
         for v in [v for v in self.written if v not in newest]:
             remove(self.spark, f"{self.path}/v={v}")
+            remove(self.spark, f"{self.changes}/v={v}")
             self.written.remove(v)

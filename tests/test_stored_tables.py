@@ -67,6 +67,24 @@ def test_replacement_that_stops_leaves_no_stale_hour(spark, scratch, monkeypatch
     assert _rows(read_slices(spark, path, ROWS).drop("hour")) == [(0, 9, 9), (7200, 3, 1), (7200, 4, 1)]
 
 
+def test_merging_a_few_devices_leaves_the_table_files_alone(spark, scratch):
+    schema = "seq bigint, arrival_ts timestamp, macAddress string, productId int, productName string, colorId int, colorName string, FirmwareVersion string, AppVersion string"
+    # Made-up reports: each device again and again, in an order that mixes late with early ones.
+    reports = [(i, START + timedelta(minutes=i * 7 % 20), f"m{i % 6}", i, f"p{i}", i, f"c{i}", f"{i}", f"{i}") for i in range(20)]
+    known = spark.createDataFrame([("m0", 1, "p", 1, "c", "0", "0", START - timedelta(days=2), START - timedelta(days=1))], KNOWN)
+    parts, whole = (tables.DeviceTable(spark, f"{scratch}/{name}", fold_after=4) for name in ("parts", "whole"))
+    I.merge_device_table(whole, known, spark.createDataFrame(reports, schema))
+    I.merge_device_table(parts, known, spark.createDataFrame(reports[:8], schema))
+    files = _files(spark, parts.path)
+    I.merge_device_table(parts, known, spark.createDataFrame(reports[8:10], schema))
+    assert _files(spark, parts.path) == files and parts.latest_version() == 0
+    for first in range(9, 20):
+        I.merge_device_table(parts, known, spark.createDataFrame(reports[first:first + 1], schema).coalesce(1))
+        parts.expire(keep=2)
+    assert parts.latest_version() >= 2 and _rows(parts.read()) == _rows(whole.read())
+    assert len(tables.folder_values(spark, parts.path, "v")) == 2
+
+
 # --- erasure --------------------------------------------------------------------------------------
 
 def test_erased_devices_leave_every_table(spark, scratch):
