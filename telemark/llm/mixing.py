@@ -79,9 +79,11 @@ def take_words(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: ``docs`` with each text as often as :func:`mix` takes it.
 
     Whole epochs repeat the row.  The one document of a source that is taken in
-    part gives its first words, with single spaces between them.
+    part gives its first words, with single spaces between them.  Rows that share
+    doc_id, source and size can't be told apart and take equal parts.
     """
-    shares = mix(docs, **options).groupBy("doc_id", "source", "size").agg(F.max("taken").alias("taken"))
+    shares = (mix(docs, **options).groupBy("doc_id", "source", "size")
+              .agg(F.expr("sum(taken) DIV count(*)").alias("taken")))
     sized = docs.withColumn("_size", word_count("text")).alias("docs")
     same = (F.col("docs.doc_id").eqNullSafe(F.col("shares.doc_id")) & F.col("docs.source").eqNullSafe(F.col("shares.source"))
             & (F.col("docs._size") == F.col("shares.size")))
