@@ -38,9 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that a document before them holds."""
-    carry = tuple(name for name in docs.columns if name != "text")
-    left = repeats.remove_repeats(docs, carry).withColumn("text", repeats.whole_characters("kept"))
-    return _counted(left.select(*docs.columns))
+    # Other columns travel in one struct, so that none clashes with those of the result.
+    others = F.struct(F.lit(0).alias("_none"), *[name for name in docs.columns if name not in ("doc_id", "text")])
+    left = repeats.remove_repeats(docs.select("doc_id", "text", others.alias("_others")), ("doc_id", "_others"))
+    return _counted(left.select("doc_id", repeats.whole_characters("kept").alias("text"), "_others.*").select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
