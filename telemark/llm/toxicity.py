@@ -1,13 +1,14 @@
 """Toxicity of whole texts: misspelling-tolerant lexicon matches, read in context.
 
 The lexicon and the weights are learned from labelled documents.  A match
-inside quotation marks or after a word of reporting counts as quotation, any
+between quotation marks or soon after a word of reporting counts as quotation, any
 other as abuse.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from math import log
@@ -26,7 +27,7 @@ _WORD = re.compile(r"\w+")
 _STEMS = range(3, 9)
 _WINDOW = 80
 _FUZZY_LENGTH = 5
-_QUOTES = re.compile(r"[\"“”„«»]")
+_QUOTES = re.compile(r"[\"“”„«»\n]")
 REPORTING = frozenset("said says wrote called calls quote quoted quoting reported word term insult slur alleged".split())
 
 # abuse as written, abuse misspelled, quoted terms, matches per word, constant
@@ -86,6 +87,20 @@ def _tolerant(terms: list[Term], texts: list[set[str]], toxic: list[bool]) -> li
     return [term if seen[number] <= len(texts) // 1000 else term._replace(edits=0) for number, term in enumerate(loose)]
 
 
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Where each quotation begins and ends.  Quotation marks pair up within a line, however long it is."""
+    found, begin = [], None
+    for mark in _QUOTES.finditer(text):
+        if mark[0] == "\n":
+            begin = None
+        elif begin is None:
+            begin = mark.start()
+        else:
+            found.append((begin, mark.start()))
+            begin = None
+    return found
+
+
 def features(text: str, automaton: Automaton) -> list[float]:
     """Abuse as written, abuse misspelled, quotations (each 0 to 1, saturating), matches per word, 1."""
     lower = text.lower()
@@ -93,10 +108,11 @@ def features(text: str, automaton: Automaton) -> list[float]:
     hits = {word: match for word in set(words) if (match := automaton.match(word))}
     counts = [0, 0, 0]
     if hits:
+        quotes = quotations(lower)
         for found in re.finditer(rf"\b(?:{'|'.join(map(re.escape, hits))})\b", lower):
-            before, after = lower[max(0, found.start() - _WINDOW):found.start()], lower[found.end():found.end() + _WINDOW]
-            line = before.rpartition("\n")[2]
-            quoted = len(_QUOTES.findall(line)) % 2 == 1 and _QUOTES.search(after.partition("\n")[0])
+            line = lower[max(0, found.start() - _WINDOW):found.start()].rpartition("\n")[2]
+            latest = bisect_left(quotes, (found.start(),)) - 1
+            quoted = latest >= 0 and found.start() < quotes[latest][1]
             reported = REPORTING.intersection(_WORD.findall(line)[-4:])
             counts[2 if quoted or reported else int(hits[found[0]].edits > 0)] += 1
     return [*(1 - 0.5 ** n for n in counts), min(1.0, 20 * sum(counts) / max(1, len(words))), 1.0]
