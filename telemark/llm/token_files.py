@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telemark.llm.frames import partitions
+from telemark.llm.frames import partitions, shuffles_dropped
 from telemark.llm.tokens import encoder
 
 BLOCK = 128
@@ -29,6 +29,11 @@ _INDEX = np.dtype([("start", "<u4"), ("low", "<u4"), ("width", "u1"), ("exceptio
 FILE = "shard int, first long, doc_ids array<long>, lengths array<long>, n_ids long, index binary, blocks binary"
 
 
+def _number(width: int) -> np.dtype:
+    """The narrowest type that holds numbers of ``width`` bits."""
+    return np.dtype("<u2" if width <= 16 else "<u4")
+
+
 def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes]:
     """``index, blocks`` of unsigned 32-bit ids; the last block is filled up with its last id."""
     count = -(-len(ids) // BLOCK)
@@ -44,7 +49,9 @@ def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes]:
     out = np.zeros(int(size.sum()), np.uint8)
     for w in np.unique(width[width > 0]):
         at = np.flatnonzero(width == w)
-        packed = np.packbits((rest[at].astype("<u4")[:, :, None] >> np.arange(w, dtype=np.uint32) & 1).astype(np.uint8).reshape(len(at), -1), axis=1)
+        kind = _number(w)
+        bits = np.unpackbits(rest[at].astype(kind).view(np.uint8), axis=1, bitorder="little").reshape(len(at), BLOCK, -1)
+        packed = np.packbits(bits[:, :, :w].reshape(len(at), -1), axis=1)
         out[start[at][:, None] + np.arange(packed.shape[1])] = packed
     if len(odd_row):
         # An exception is its place in the block and its whole difference.
@@ -66,9 +73,10 @@ def unpack_ids(index: bytes, blocks: bytes, first: int = 0, last: int | None = N
     for w in np.unique(width[width > 0]):
         at = np.flatnonzero(width == w)
         bits = np.unpackbits(data[start[at][:, None] + np.arange(w * BLOCK // 8)], axis=1).reshape(len(at), BLOCK, w)
-        wide = np.zeros((len(at), BLOCK, 32), np.uint8)
+        kind = _number(w)
+        wide = np.zeros((len(at), BLOCK, 8 * kind.itemsize), np.uint8)
         wide[:, :, :w] = bits
-        rest[at] = np.packbits(wide, axis=2, bitorder="little").view("<u4")[:, :, 0]
+        rest[at] = np.packbits(wide.reshape(len(at), -1), axis=1, bitorder="little").view(kind)
     odd = heads["exceptions"].astype(np.int64)
     if odd.any():
         row = np.repeat(np.arange(len(heads)), odd)
@@ -111,9 +119,10 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end: int = END) ->
         if held:
             yield chunk()
 
-    (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-     .repartitionByRange(partitions(docs), "doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(write, FILE).write.parquet(path))
+    with shuffles_dropped(docs.sparkSession):
+        (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+         .repartitionByRange(partitions(docs), "doc_id").sortWithinPartitions("doc_id", "text")
+         .mapInArrow(write, FILE).write.parquet(path))
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -134,4 +143,5 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema(FILE).parquet(path)
     shards = files.groupBy("shard").agg(F.sum("n_ids").alias("total"))
     before = shards.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
-    return files.join(before, "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    # One row per task that wrote a shard, whatever the shards hold.
+    return files.join(F.broadcast(before), "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
