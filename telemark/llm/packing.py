@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemark.llm.frames import stored
-from telemark.llm.tokens import encoder
+from telemark.llm.tokens import encoder, release
 
 CAPACITY = 2048
 SEPARATOR = 0
@@ -53,6 +53,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, sep
                         data = ids[4 * a:4 * b]
                         rows.append((doc_id, piece, a, b - a, crc32(data), *([data] if with_ids else [])))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        release(vocabulary)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]

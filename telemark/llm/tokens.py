@@ -117,3 +117,8 @@ def encoder(path: str) -> Encoder:
     if path not in _encoders:
         _encoders[path] = Encoder(path)
     return _encoders[path]
+
+
+def release(path: str) -> None:
+    """Forget the words of a vocabulary's encoder.  Workers outlive their tasks, and later stages need the memory."""
+    _encoders.pop(path, None)
