@@ -24,28 +24,28 @@ def _counted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
-def _small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python a thousand at a time, so that long ones don't fill an executor's memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+def _batch_rows(spark: SparkSession, rows: int) -> None:
+    """How many rows Python gets at a time: few where they are whole texts, so that long ones don't fill an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not likely to be abuse, by a model of the folder's labels."""
-    _small_batches(spark)
+    _batch_rows(spark, 1000)
     abuse = toxicity.scorer(toxicity_model(docs, folder))
     return docs.where(abuse("text") < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest doc_id of every SimHash group."""
-    _small_batches(spark)
+    _batch_rows(spark, 1000)
     groups = simhash.near_duplicates(docs)
     return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that a document before them holds."""
-    _small_batches(spark)
+    _batch_rows(spark, 10_000)
     # Other columns travel in one struct, so that none clashes with those of the result.
     others = F.struct(F.lit(0).alias("_none"), *[name for name in docs.columns if name not in ("doc_id", "text")])
     left = repeats.remove_repeats(docs.select("doc_id", "text", others.alias("_others")), ("doc_id", "_others"))
@@ -59,7 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces with their ids, sequence and offset."""
-    _small_batches(spark)
+    _batch_rows(spark, 1000)
     return packing.pack_documents(docs, vocabulary_path(), with_ids=True)
 
 
