@@ -14,6 +14,7 @@ from telemark import spec as S
 from telemark.operators import batches as B
 from telemark.operators import devices as D
 from telemark.operators import documents as Doc
+from telemark.operators import incidents
 from telemark.operators import patch as P
 from telemark.operators import quality as Q
 from telemark.operators import reports as R
@@ -144,6 +145,11 @@ def multi_feature_alerts(spark, root):
     return B.multi_feature_alerts(_lines(spark, root), MULTI_FEATURE_THRESHOLDS)
 
 
+def alert_incidents(spark, root):
+    """Shutdown alerts joined into incidents, with the devices behind them."""
+    return incidents.alert_incidents(_lines(spark, root))
+
+
 def receiver_hourly_load(spark, root):
     return B.receiver_hourly_load(_lines(spark, root))
 

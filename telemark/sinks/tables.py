@@ -15,6 +15,7 @@ per batch would mean tens of thousands of tiny folders a week.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,12 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Write an empty marker file."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def folder_values(spark: SparkSession, path: str, column: str) -> set[int]:
     """Values of an integer partition column, from the folder names alone."""
     p, fs = _fs(spark, path)
@@ -75,11 +82,102 @@ def with_slice(df: DataFrame) -> DataFrame:
 
 
 def read_slices(spark: SparkSession, path: str, schema: str, form: FileFormat = PARQUET) -> DataFrame:
-    """Read a sliced table; one never written, or written without rows, is empty."""
+    """Read a sliced table; one never written, or written without rows, is empty.
+
+    Where :func:`merge_files` has merged files, the merged ones are read.
+    """
     schema = f"{schema}, {SLICE} bigint"
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(form.name).options(**form.options).load(path)
+    reader = spark.read.schema(schema).format(form.name).options(**form.options)
+    if newest_version(spark, _merges(path)) is None:
+        return reader.load(path)
+    return reader.option("basePath", path).load([row["path"] for row in table_files(spark, path).collect()])
+
+
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """The newest ``v=<n>`` folder that was written whole."""
+    whole = (v for v in sorted(folder_values(spark, path, "v"), reverse=True) if exists(spark, f"{path}/v={v}/_SUCCESS"))
+    return next(whole, None)
+
+
+def next_version(spark: SparkSession, *paths: str) -> int:
+    """A version number that none of ``paths`` has used, not even for a write that stopped."""
+    return max((v for path in paths for v in folder_values(spark, path, "v")), default=-1) + 1
+
+
+def _merges(path: str) -> str:
+    return path.rstrip("/") + "_merges"
+
+
+def _merged(spark: SparkSession, path: str) -> DataFrame:
+    """``hour, folder, name``: files whose rows stand in the merged files of ``folder`` too."""
+    version = newest_version(spark, _merges(path))
+    schema = f"{SLICE} bigint, folder string, name string"
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{_merges(path)}/v={version}")
+
+
+def table_files(spark: SparkSession, path: str) -> DataFrame:
+    """``hour, path, length`` of the files that hold a table's rows."""
+    merged = _merged(spark, path)
+    # Only names and lengths are taken, so no file is opened.
+    listing = spark.read.format("binaryFile").option("basePath", path)
+    columns = [F.col(SLICE).cast("bigint").alias(SLICE), "path", "length"]
+    # A task gives its files in different hours the same name.
+    files = (listing.load(path).select(*columns, F.substring_index("path", "/", -1).alias("name"))
+             .join(merged, [SLICE, "name"], "left_anti").select(SLICE, "path", "length"))
+    folders = [row["folder"] for row in merged.select("folder").distinct().collect()]
+    return files.unionByName(listing.load(folders).select(*columns)) if folders else files
+
+
+def merge_files(spark: SparkSession, path: str, schema: str, parts: dict[int, int]) -> None:
+    """Merge the files of each hour in ``parts`` into about as many as it says.
+
+    Merged files lie in a hidden folder inside their hour.  One new version of
+    the list of merges puts all of them in place at once: before it readers take
+    the small files, after it the merged ones.  The small files stay, so readers
+    that started earlier finish undisturbed, and files added meanwhile or later
+    are read beside the merged ones.  Repairs of the same hours must not run at
+    the same time.
+    """
+    run = uuid.uuid4().hex
+    staging = f"{path.rstrip('/')}_merging/{run}"
+    sizes = spark.createDataFrame(list(parts.items()), f"{SLICE} bigint, parts int")
+    files = table_files(spark, path).join(sizes.select(SLICE), SLICE).select(SLICE, "path").collect()
+    rows = spark.read.schema(f"{schema}, {SLICE} bigint").option("basePath", path).parquet(*[row["path"] for row in files])
+    (rows.join(F.broadcast(sizes), SLICE).withColumn("_part", F.pmod("seq", "parts"))
+     .repartition(sum(parts.values()), SLICE, "_part").sortWithinPartitions(SLICE, "seq")
+     .drop("parts", "_part").write.partitionBy(SLICE).parquet(staging))
+    folders = {}
+    for hour in sorted(folder_values(spark, staging, SLICE)):
+        folders[hour] = f"{path.rstrip('/')}/{SLICE}={hour}/_merged/{run}"
+        source, fs = _fs(spark, f"{staging}/{SLICE}={hour}")
+        target, _ = _fs(spark, folders[hour])
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"cannot move merged files to {folders[hour]}")
+    remove(spark, staging)
+    if not folders:
+        return
+    moved = spark.createDataFrame(list(folders.items()), f"{SLICE} bigint, folder string")
+    before = _merged(spark, path)
+    now = spark.createDataFrame([(row[SLICE], row["path"].rsplit("/", 1)[1]) for row in files], f"{SLICE} bigint, name string")
+    replaced = before.select(SLICE, "name").unionByName(now).join(moved, SLICE).select(SLICE, "folder", "name")
+    _write_merges(before.join(moved, SLICE, "left_anti").unionByName(replaced), path)
+
+
+def _write_merges(merges: DataFrame, path: str) -> None:
+    version = next_version(merges.sparkSession, _merges(path))
+    merges.coalesce(1).write.parquet(f"{_merges(path)}/v={version}")
+
+
+def _undo_merges(spark: SparkSession, path: str, hours: list[int]) -> None:
+    """Let readers take the small files of ``hours`` again, which hold the same rows."""
+    merged = _merged(spark, path)
+    if not merged.where(F.col(SLICE).isin(hours)).isEmpty():
+        _write_merges(merged.where(~F.col(SLICE).isin(hours)), path)
 
 
 @dataclass(frozen=True)
@@ -145,6 +243,8 @@ def _publish(spark: SparkSession, path: str, form: FileFormat) -> None:
     staging, plan = _staging(path), _staged_replacement(spark, path)
     column, schema = plan["column"], StructType.fromJson(plan["schema"])
     filled = folder_values(spark, staging, column)
+    if column == SLICE:
+        _undo_merges(spark, path, sorted(filled | set(plan["values"])))
     if filled:
         overwrite_partitions(spark.read.schema(schema).parquet(staging), path, column, form)
     # An overwrite only reaches partitions that have rows; the others get an empty file.
@@ -152,8 +252,7 @@ def _publish(spark: SparkSession, path: str, form: FileFormat) -> None:
     for value in sorted(folder_values(spark, path, column) & set(plan["values"]) - filled):
         (nothing.write.mode("overwrite").format(form.name).options(**form.options)
          .save(f"{path.rstrip('/')}/{column}={value}"))
-    marker, fs = _fs(spark, staging + "/_PUBLISHED")
-    fs.create(marker, True).close()
+    mark(spark, staging + "/_PUBLISHED")
 
 
 def finish_replacement(spark: SparkSession, path: str, form: FileFormat = PARQUET) -> None:
