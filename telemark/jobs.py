@@ -14,7 +14,7 @@ from telemark import spec as S
 from telemark.operators import batches as B
 from telemark.operators import devices as D
 from telemark.operators import documents as Doc
-from telemark.operators import incidents
+from telemark.operators import forecast, incidents
 from telemark.operators import patch as P
 from telemark.operators import quality as Q
 from telemark.operators import reports as R
@@ -150,6 +150,11 @@ def alert_incidents(spark, root):
     return incidents.alert_incidents(_lines(spark, root))
 
 
+def forecast_shutdowns(spark, root):
+    """Each device's chance of a temperature shutdown on the last day, from the days before it."""
+    return forecast.forecast_shutdowns(_lines(spark, root))
+
+
 def receiver_hourly_load(spark, root):
     return B.receiver_hourly_load(_lines(spark, root))
 
