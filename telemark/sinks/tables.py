@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -249,9 +250,14 @@ def _publish(spark: SparkSession, path: str, form: FileFormat) -> None:
         overwrite_partitions(spark.read.schema(schema).parquet(staging), path, column, form)
     # An overwrite only reaches partitions that have rows; the others get an empty file.
     nothing = spark.createDataFrame([], schema).drop(column)
-    for value in sorted(folder_values(spark, path, column) & set(plan["values"]) - filled):
-        (nothing.write.mode("overwrite").format(form.name).options(**form.options)
-         .save(f"{path.rstrip('/')}/{column}={value}"))
+    emptied = sorted(folder_values(spark, path, column) & set(plan["values"]) - filled)
+
+    def clear(value: int) -> None:
+        nothing.write.mode("overwrite").format(form.name).options(**form.options).save(f"{path.rstrip('/')}/{column}={value}")
+
+    # Each is a job without rows, so they take turns on little but the driver.
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(clear, emptied))
     mark(spark, staging + "/_PUBLISHED")
 
 
