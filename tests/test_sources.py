@@ -1,4 +1,5 @@
-from telemark.sources.tables import spread
+from telemark.operators.quality import mistyped_counter_values
+from telemark.sources.tables import report_lines, spread
 
 
 def test_a_coarse_scan_is_spread_over_all_shuffle_partitions(spark):
@@ -12,3 +13,15 @@ def test_a_coarse_scan_is_spread_over_all_shuffle_partitions(spark):
         assert spread(spark.range(0, 900, 1, 12), "id").rdd.getNumPartitions() == 12
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_counter_values_are_checked_in_as_many_tasks_as_shuffles_have(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        spark.range(0, 90, 1, 5).selectExpr("id AS seq", "'{}' AS value").write.parquet(scratch + "/report_lines.parquet")
+        lines = report_lines(spark, scratch)
+        assert lines.rdd.getNumPartitions() == 9
+        assert mistyped_counter_values(lines).collect() == []
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
