@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -64,3 +65,20 @@ def test_deep_shallow_orders_rows_with_long_common_prefixes(letters):
     rows = [bytes(row) for row in text[order]]
     assert rows == sorted(rows)
     assert all((a == b) == (i == j) for a, b, i, j in zip(rows, rows[1:], classes, classes[1:]))
+
+
+def test_cutting_out_stretches_takes_little_more_memory_than_their_bytes():
+    rng = np.random.default_rng(3)
+    data = rng.integers(0, 256, 2_000_000).astype(np.uint8)
+    size = rng.integers(50, 84, 150_000)
+    begin = rng.integers(0, len(data) - 84, len(size))
+    tracemalloc.start()
+    try:
+        joined, ends = repeats._cut_out(data, begin, size)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 4 * len(joined)
+    assert bytes(joined) == b"".join(bytes(data[a:a + n]) for a, n in zip(begin, size))
+    assert ends.tolist() == np.cumsum(size).tolist()
+    assert len(repeats._cut_out(data, begin[:0], size[:0])[0]) == 0
