@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +38,11 @@ def compact_tables(spark: SparkSession, targets: Targets, until: int | None = No
     """
     if until is None:
         until = max(folder_values(spark, targets.path("status"), SLICE), default=0)
-    sizes = spark.createDataFrame([], "table string, hour timestamp, rows bigint, files bigint")
-    for table in LINE_TABLES:
+
+    def compact(table: str) -> DataFrame | None:
         path, schema = targets.path(table), table_schema(table, spec)
         if not exists(spark, path):
-            continue
+            return None
         finish_replacement(spark, path)
         # Merged files are smaller than their parts together, so an hour may need fewer than first thought.
         before = None
@@ -46,6 +50,10 @@ def compact_tables(spark: SparkSession, targets: Targets, until: int | None = No
             merge_files(spark, path, schema, crowded)
             before = crowded
         files = read_slices(spark, path, schema).groupBy(SLICE, F.input_file_name().alias("file")).count()
-        sizes = sizes.unionByName(files.groupBy(SLICE).agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
-                                  .select(F.lit(table).alias("table"), F.timestamp_seconds(SLICE).alias("hour"), "rows", "files"))
-    return sizes
+        return (files.groupBy(SLICE).agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+                .select(F.lit(table).alias("table"), F.timestamp_seconds(SLICE).alias("hour"), "rows", "files"))
+
+    # Most of the time goes into listing and moving small files, so the tables take turns on little but the driver.
+    with ThreadPoolExecutor(len(LINE_TABLES)) as pool:
+        sizes = [found for found in pool.map(inheritable_thread_target(spark)(compact), LINE_TABLES) if found is not None]
+    return reduce(DataFrame.unionByName, sizes, spark.createDataFrame([], "table string, hour timestamp, rows bigint, files bigint"))

@@ -12,9 +12,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,6 +187,18 @@ def refresh_alerts(spark: SparkSession, targets: Targets, hours: list[int], spec
                   targets.path("alerts"), hours)
 
 
+def _side_by_side(spark: SparkSession, writes: dict[str, Callable[[], None]], on_written: Callable[[str], None]) -> None:
+    """Write tables that don't need each other at the same time, as much of a small write is planning and committing.
+
+    Returns, or fails, once none of them is running any more.
+    """
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = {table: pool.submit(inheritable_thread_target(spark)(write)) for table, write in writes.items()}
+        for table, write in started.items():
+            write.result()
+            on_written(table)
+
+
 def backfill(spark: SparkSession, lines: DataFrame, known: DataFrame, targets: Targets,
              spec: S.ReportSpec = S.DEFAULT_SPEC, feature: str = S.ALERT_FEATURE,
              threshold: int = S.ALERT_THRESHOLD, devices: DeviceTable | None = None,
@@ -198,13 +213,12 @@ def backfill(spark: SparkSession, lines: DataFrame, known: DataFrame, targets: T
     """
     with staging(lines, targets, spec) as staged:
         extent = Extent.of(staged)
-        for table, rows in line_tables(staged, spec).items():
-            append_lines(rows, targets.path(table), extent)
-            on_written(table)
-        merge_device_table(devices or DeviceTable(spark, targets.devices), known, device_reports(staged))
-        on_written("devices")
-        refresh_alerts(spark, targets, extent.hours, spec, feature, threshold)
-        on_written("alerts")
+        writes = {table: partial(append_lines, rows, targets.path(table), extent) for table, rows in line_tables(staged, spec).items()}
+        last = {"status": writes.pop("status"),
+                "devices": partial(merge_device_table, devices or DeviceTable(spark, targets.devices), known, device_reports(staged)),
+                "alerts": partial(refresh_alerts, spark, targets, extent.hours, spec, feature, threshold)}
+        _side_by_side(spark, writes, on_written)
+        _side_by_side(spark, last, on_written)
 
 
 def lines_in_batches(lines: DataFrame, first_batch: int, last_batch: int,

@@ -1,6 +1,7 @@
 """Loads, streams and repairs that share tables must leave what one load of all lines leaves."""
 
 from datetime import datetime, timedelta
+from threading import Barrier
 
 import pytest
 
@@ -102,6 +103,22 @@ def test_interrupted_load_can_run_again(spark, known, scratch):
     assert _contents(spark, parts) == _contents(spark, whole)
 
 
+def test_tables_are_written_side_by_side_and_status_after_them(spark, known, scratch, monkeypatch):
+    targets, all_begun, begun = I.Targets(scratch + "/tables"), Barrier(4), []
+
+    def append(rows, path, extent):
+        begun.append(path)
+        if path != targets.path("status"):
+            all_begun.wait(timeout=60)
+        append_lines(rows, path, extent)
+
+    monkeypatch.setattr(I, "append_lines", append)
+    written = []
+    I.backfill(spark, lines_df(spark, _rows(0, 4)), known, targets, on_written=written.append)
+    assert begun[4:] == [targets.path("status")]
+    assert sorted(written[:4]) == ["app_metrics", "archive", "device_metrics", "rejects"] and written[4] == "status"
+
+
 def test_next_write_finishes_a_stopped_replacement(spark, scratch, monkeypatch):
     from telemark.sinks import tables
     path, schema = scratch + "/rows", "batch bigint, seq bigint"
